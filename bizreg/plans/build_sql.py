@@ -154,3 +154,18 @@ SEGMENT_CONTACT_LIST_SQL = f"""
 SELECT DISTINCT company_id, branch_no, email, municipality_name FROM ({MAILING_LIST_SQL}) m
 WHERE state = 'SP' AND size_code IN (1, 3) AND starts_with(activity_name, 'COMERCIO VAREJISTA DE')
 """
+
+SHARED_CONTACT_EMAILS_SQL = """
+WITH r AS (SELECT DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_norm, company_id, branch_no
+           FROM establishments WHERE snapshot = '2402' AND email IS NOT NULL AND company_id IS NOT NULL)
+SELECT email_norm, count(DISTINCT company_id) AS company_count, count(*) AS establishment_count
+FROM r WHERE email_norm <> '' GROUP BY email_norm HAVING count(DISTINCT company_id) >= 5
+"""
+
+MAILING_LIST_UNIQUE_EMAILS_SQL = f"""
+WITH m AS (SELECT regexp_replace(lower(email), '^\\s+|\\s+$', '', 'g') AS email_norm, company_id, branch_no
+           FROM ({REGISTRY_WIDE_SQL}) w WHERE email IS NOT NULL AND status_code = 2)
+SELECT email_norm, arg_min(company_id, (company_id, branch_no IS NULL, branch_no)) AS company_id,
+       arg_min(branch_no, (company_id, branch_no IS NULL, branch_no)) AS branch_no, count(*) AS rows
+FROM m WHERE email_norm <> '' GROUP BY email_norm
+"""
