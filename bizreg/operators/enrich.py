@@ -10,17 +10,17 @@ Join graph::
                       x legal_natures (inner, broadcast)
                       + tax_regime flags (left, shuffle on company_id)
 
-Lookups are broadcast only after a bounded check of their size; beyond the
-bound they are joined by shuffle like any other table.  The establishment to
-company join splits off companies with very many establishments (one company
-can hold a large share of all rows) and joins those through a broadcast of
-their few company rows, so no single task receives a hot company in full.
+Lookups carry no broadcast hint: Spark broadcasts them when its size
+estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
+execution re-checks the real size at run time), and joins them by shuffle
+beyond it.  The establishment to company join salts companies with very many
+establishments (one company can hold a large share of all rows), so their
+rows spread over many tasks instead of one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,58 +39,57 @@ from bizreg.operators.conform import (
     distinct_rows,
 )
 
-# A lookup is broadcast when it has at most this many distinct rows.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-# A join key holding at least this many fact rows is joined by broadcast.
+# A join key holding at least this many fact rows is salted.
 HOT_KEY_ROWS = 200_000
+# Number of salts a hot key's rows are spread over.
+HOT_KEY_SALTS = 64
 
 
-def broadcast_if_bounded(tables: dict[str, DataFrame], max_rows: int = LOOKUP_BROADCAST_ROWS) -> dict[str, DataFrame]:
-    """Broadcast-hint the tables proven to hold at most ``max_rows`` rows.
+def hot_keys(fact: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with at least ``hot_key_rows`` rows, flagged ``_hot``.
 
-    One small job counts every table, reading at most ``max_rows + 1`` rows
-    of each, so the check stays cheap even when a table is unexpectedly large.
-    Tables over the bound are returned unhinted and join by shuffle.
+    There are at most ``rows(fact) / hot_key_rows`` of them, a proven bound,
+    so the result is safe to broadcast.  The count is a partial aggregate per
+    task, so counting a hot key is itself spread over all tasks.
     """
-    if not tables:
-        return {}
-    names = list(tables)
-    probes = [
-        tables[n].limit(max_rows + 1).select(F.lit(n).alias("_table")) for n in names
-    ]
-    sizes = {r[0]: r[1] for r in reduce(DataFrame.unionByName, probes).groupBy("_table").count().collect()}
-    return {
-        n: (F.broadcast(df) if sizes.get(n, 0) <= max_rows else df) for n, df in tables.items()
-    }
-
-
-def join_splitting_hot_keys(
+    return (
+        fact.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= hot_key_rows)
+        .select(key, F.lit(True).alias("_hot"))
+    )
+
+
+def salted_join(
     fact: DataFrame,
     dim: DataFrame,
     key: str,
     how: str,
     hot_key_rows: int = HOT_KEY_ROWS,
+    salts: int = HOT_KEY_SALTS,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` without overloading one task.
 
-    Keys with at least ``hot_key_rows`` fact rows are hot; there are at most
-    ``rows(fact) / hot_key_rows`` of them, which bounds what is broadcast.
-    Fact rows of hot keys join a broadcast of the dim rows of those keys,
-    spread over all tasks; the other rows join by an ordinary shuffle.  The
-    union of both is exactly the plain join.
+    Fact rows of hot keys get a salt in ``[0, salts)`` computed from the row
+    itself (deterministic, so a recomputed task gives the same salt) and the
+    dim rows of hot keys are repeated once per salt; all other rows use salt
+    0.  The join on (key, salt) is then exactly the plain join, but a hot
+    key's rows are spread over ``salts`` tasks.  Only the bounded hot-key
+    list is broadcast.
     """
-    hot = (
-        fact.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= hot_key_rows)
-        .select(key, F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot_keys(fact, key, hot_key_rows))
+    fact_columns = fact.columns
+    salted_fact = fact.join(hot, key, "left").select(
+        *fact_columns,
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*fact_columns), F.lit(salts))).otherwise(F.lit(0)).alias("_salt"),
+    )
+    zero, last = F.lit(0).cast(T.LongType()), F.lit(salts - 1).cast(T.LongType())
+    salted_dim = dim.join(hot, key, "left").select(
+        *dim.columns,
+        F.explode(F.when(F.col("_hot"), F.sequence(zero, last)).otherwise(F.array(zero))).alias("_salt"),
     )
-    tagged = fact.join(F.broadcast(hot), key, "left")
-    cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_rows = tagged.where(F.col("_hot")).drop("_hot")
-    hot_dim = dim.join(F.broadcast(hot.select(key)), key, "left_semi")
-    return cold_rows.join(dim, key, how).unionByName(hot_rows.join(F.broadcast(hot_dim), key, how))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def _lookup_side(lookup: DataFrame, code: str, label: str, key_type: T.DataType) -> DataFrame:
@@ -158,7 +157,7 @@ def company_profile(companies: DataFrame, legal_natures: DataFrame, tax_regime:
         .select(F.col("legal_nature_code").cast(T.IntegerType()).alias("legal_nature_code"))
         .where(F.col("legal_nature_code").isin(list(ALLOWED_LEGAL_NATURES)))
     )
-    kept = allowed.join(F.broadcast(natures), "legal_nature_code", "inner").select(*COMPANY_COLUMNS)
+    kept = allowed.join(natures, "legal_nature_code", "inner").select(*COMPANY_COLUMNS)
     flags = clean_tax_regime(tax_regime)
     return kept.join(flags, "company_id", "left").select(
         *COMPANY_COLUMNS,
@@ -176,19 +175,13 @@ def registry_wide(inputs: BuildInputs, hot_key_rows: int = HOT_KEY_ROWS) -> Data
     rows with NULL names.  Rows may repeat when a dimension carries two
     versions of a key; that multiplicity is part of the result.
     """
-    lookups = broadcast_if_bounded(
-        {
-            "municipalities": _lookup_side(
-                distinct_rows(inputs.municipalities), "municipality_code", "municipality_name", T.IntegerType()
-            ),
-            "activities": _lookup_side(
-                distinct_rows(inputs.activities), "activity_code", "activity_name", T.IntegerType()
-            ),
-        }
+    municipalities = _lookup_side(
+        distinct_rows(inputs.municipalities), "municipality_code", "municipality_name", T.IntegerType()
     )
+    activities = _lookup_side(distinct_rows(inputs.activities), "activity_code", "activity_name", T.IntegerType())
     profile = company_profile(inputs.companies, inputs.legal_natures, inputs.tax_regime)
     est = clean_establishments(inputs.establishments)
-    wide = join_splitting_hot_keys(est, profile, "company_id", "inner", hot_key_rows)
-    wide = wide.join(lookups["municipalities"], "municipality_code", "left")
-    wide = wide.join(lookups["activities"], "activity_code", "left")
+    wide = salted_join(est, profile, "company_id", "inner", hot_key_rows)
+    wide = wide.join(municipalities, "municipality_code", "left")
+    wide = wide.join(activities, "activity_code", "left")
     return wide.select(*WIDE_COLUMNS)

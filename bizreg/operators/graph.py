@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizreg.operators.enrich import HOT_KEY_ROWS, join_splitting_hot_keys
+from bizreg.operators.enrich import HOT_KEY_ROWS, salted_join
 from bizreg.session import shared_dir
 
 # Rounds after which an iteration is considered not to converge.
@@ -47,9 +47,9 @@ def connected_components(edges: DataFrame, src: str = "owner_id", dst: str = "co
     the component.  Each round propagates the smallest label seen over every
     edge (min-label propagation) and then lets every node adopt its label's
     label (pointer jumping), which shortens long chains quickly.  Self-edges
-    only add their node.  Edges from very high-degree nodes are joined by
-    broadcast of those few nodes' labels, so a holding company linked to a
-    large share of all companies does not land in one task.
+    only add their node.  Edges of very high-degree nodes are salted in the
+    label join, so a holding company linked to a large share of all
+    companies does not land in one task.
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     undirected = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, src: str = "owner_id", dst: str = "co
     labels = _checkpointed(labels)
     for _ in range(MAX_ROUNDS):
         # Each node hears the labels of its neighbours.
-        heard = join_splitting_hot_keys(
+        heard = salted_join(
             undirected.withColumnRenamed("a", "node"), labels, "node", "inner", hot_key_rows
         ).select(F.col("b").alias("node"), "label")
         merged = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
@@ -103,7 +103,7 @@ def ownership_closure(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Dat
         depth += 1
         if depth > MAX_ROUNDS:
             raise RuntimeError("ownership chains did not converge")
-        step = join_splitting_hot_keys(
+        step = salted_join(
             frontier.select("company_id", F.col("owner_id").alias("via")), upward, "via", "inner", hot_key_rows
         )
         candidates = (

@@ -37,3 +37,23 @@ def test_build_job_matches_sql(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_build_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_salted_company_join_gives_the_same_rows(spark, odd_dir):
+    from bizreg.operators import enrich
+    from bizreg.sources.tables import RegistryTables
+
+    # A threshold of 2 makes every company with two or more establishments hot.
+    inputs = build.build_inputs(RegistryTables(spark, odd_dir))
+    assert_same(enrich.registry_wide(inputs, hot_key_rows=2), build_sql.REGISTRY_WIDE_SQL, odd_dir)
+
+
+def test_lookups_are_broadcast_and_filters_reach_the_scan(spark, small_dir):
+    plan = build.registry_wide(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(snapshot), EqualTo(snapshot,2402)" in plan
+    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_rankings_use_top_k(spark, small_dir):
+    plan = build.top_municipalities(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" in plan and "GlobalLimit 50" in plan
