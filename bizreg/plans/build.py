@@ -24,9 +24,9 @@ def build_inputs(tables: RegistryTables, snapshot: str = CURRENT_SNAPSHOT) -> Bu
         establishments=tables.snapshot("establishments", snapshot),
         companies=tables.snapshot("companies", snapshot),
         tax_regime=tables.snapshot("tax_regime", snapshot),
-        municipalities=tables.read("municipalities"),
-        activities=tables.read("activities"),
-        legal_natures=tables.read("legal_natures"),
+        municipalities=tables.lookup("municipalities", snapshot),
+        activities=tables.lookup("activities", snapshot),
+        legal_natures=tables.lookup("legal_natures", snapshot),
     )
 
 

@@ -42,6 +42,8 @@ LEFT JOIN a ON a.activity_code = e.activity_code
 WHERE n.legal_nature_code IN ({_ALLOWED})
 """
 
+ACTIVE_WITH_EMAIL_SQL = f"SELECT * FROM ({REGISTRY_WIDE_SQL}) w WHERE email IS NOT NULL AND status_code = 2"
+
 MAILING_LIST_SQL = f"""
 SELECT {", ".join("lower(email) AS email" if c == "email" else c for c in MAILING_COLUMNS)}
 FROM ({REGISTRY_WIDE_SQL}) w
@@ -75,6 +77,14 @@ FROM partners WHERE snapshot = '2402'
 
 DISTINCT_ESTABLISHMENTS_SQL = f"SELECT DISTINCT {_E16} FROM establishments WHERE snapshot = '2402'"
 
+PROJECT_ESTABLISHMENTS_SQL = f"SELECT {_E16} FROM establishments WHERE snapshot = '2402'"
+PROJECT_COMPANIES_SQL = "SELECT company_id, legal_name, size_code, legal_nature_code FROM companies WHERE snapshot = '2402'"
+PROJECT_TAX_REGIME_SQL = "SELECT company_id, simples_flag, mei_flag FROM tax_regime WHERE snapshot = '2402'"
+PROJECT_PARTNERS_SQL = (
+    "SELECT company_id, partner_name, partner_tax_id, qualification_code FROM partners WHERE snapshot = '2402'"
+)
+LOWER_EMAIL_SQL = "SELECT DISTINCT email, lower(email) AS email_lower FROM establishments WHERE email IS NOT NULL"
+
 COERCE_JOIN_KEY_SQL = f"""
 SELECT company_id_text, {_coerce('company_id_text')} AS company_id
 FROM (SELECT DISTINCT company_id AS company_id_text FROM tax_regime)

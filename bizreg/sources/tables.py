@@ -19,11 +19,17 @@ from bizreg.functions.layouts import LAYOUTS, UNTAGGED, table_schema
 
 @dataclass(frozen=True)
 class RegistryTables:
-    """Entity datasets below one root, ``<root>/<name><suffix>``."""
+    """Entity datasets below one root, ``<root>/<name><suffix>``.
+
+    In a lake written by the delivery conversion every dataset, lookups
+    included, is partitioned by snapshot (``lookups_by_snapshot``); in a
+    registry root lookups are plain tables.
+    """
 
     spark: SparkSession
     root: str
     suffix: str = ".parquet"
+    lookups_by_snapshot: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
@@ -32,13 +38,21 @@ class RegistryTables:
         """All rows of a dataset, with the entity's stored schema."""
         reader = self.spark.read
         if name in LAYOUTS:
-            reader = reader.schema(table_schema(name))
+            schema = table_schema(name)
+            if self.lookups_by_snapshot and "snapshot" not in schema.fieldNames():
+                schema = schema.add("snapshot", "string")
+            reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
     def snapshot(self, name: str, snapshot: str) -> DataFrame:
         """Rows of one snapshot of an entity dataset (partition-pruned)."""
         return self.read(name).where(F.col("snapshot") == F.lit(snapshot))
 
+    def lookup(self, name: str, snapshot: str) -> DataFrame:
+        """A lookup as the build of ``snapshot`` uses it (code and label only)."""
+        rows = self.snapshot(name, snapshot) if self.lookups_by_snapshot else self.read(name)
+        return rows.select(*LAYOUTS[name].fieldNames())
+
 
 def select_snapshot(df: DataFrame, snapshot: str | None) -> tuple[DataFrame, str]:
     """Choose the rows of one snapshot; never guess the latest.
