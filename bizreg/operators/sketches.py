@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from bizreg.functions.columns import normalize_email
 
 # Sketch size: rank error of at most 1 / QUANTILE_ACCURACY of the group size.
-QUANTILE_ACCURACY = 1_000_000
+QUANTILE_ACCURACY = 100_000
 
 
 def capital_quantiles(companies: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
