@@ -68,10 +68,18 @@ def lookup_label_conflicts(lookups: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_establishments(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Distinct (snapshot, company_id, branch_no) of establishments whose
-    company has no row in the company file of the same snapshot."""
-    est = establishments.where(F.col("company_id").isNotNull()).select("snapshot", "company_id", "branch_no")
-    known = companies.where(F.col("company_id").isNotNull()).select("snapshot", "company_id")
-    return est.join(known, ["snapshot", "company_id"], "left_anti").distinct()
+    company has no row in the company file of the same snapshot.
+
+    Both sides are deduplicated before the anti-join, so a company appears at
+    most once per branch number (four digits) and once in the company keys.
+    """
+    est = (
+        establishments.where(F.col("company_id").isNotNull())
+        .select("snapshot", "company_id", "branch_no")
+        .distinct()
+    )
+    known = companies.where(F.col("company_id").isNotNull()).select("snapshot", "company_id").distinct()
+    return est.join(known, ["snapshot", "company_id"], "left_anti")
 
 
 def late_rows_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -111,7 +111,7 @@ def join_activity(establishments: DataFrame, activities: DataFrame) -> DataFrame
 
 def join_company(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Add legal name, size and legal nature (one row per company version)."""
-    return establishments.join(companies, "company_id", "left")
+    return salted_join(establishments, companies, "company_id", "left")
 
 
 def join_legal_nature(companies: DataFrame, legal_natures: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def filter_legal_nature(companies_with_nature: DataFrame) -> DataFrame:
 
 def join_tax_regime(establishments: DataFrame, tax_regime: DataFrame) -> DataFrame:
     """Attach the raw tax flags by integer company id; no defaults applied."""
-    return establishments.join(tax_regime, "company_id", "left")
+    return salted_join(establishments, tax_regime, "company_id", "left")
 
 
 @dataclass(frozen=True)

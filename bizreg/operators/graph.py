@@ -64,7 +64,8 @@ def connected_components(edges: DataFrame, src: str = "owner_id", dst: str = "co
         merged = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: adopt the label of one's label.
         parents = merged.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = merged.join(parents, "label", "left").select(
+        # Many nodes share one label (a large component), so salt that key.
+        jumped = salted_join(merged, parents, "label", "left", hot_key_rows).select(
             "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
         )
         jumped = _checkpointed(jumped)
@@ -80,7 +81,9 @@ def connected_components(edges: DataFrame, src: str = "owner_id", dst: str = "co
     else:
         raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"), "group_size")
+    return salted_join(labels, sizes, "label", "inner", hot_key_rows).select(
+        "node", F.col("label").alias("group_id"), "group_size"
+    )
 
 
 def ownership_closure(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -81,13 +81,13 @@ def registry_wide_incremental(
     )
     fresh_inputs = build_inputs(tables, after)
     fresh_inputs = enrich.BuildInputs(
-        establishments=fresh_inputs.establishments.join(changed, "company_id", "left_semi"),
+        establishments=enrich.salted_join(fresh_inputs.establishments, changed, "company_id", "left_semi"),
         companies=fresh_inputs.companies,
         tax_regime=fresh_inputs.tax_regime,
         municipalities=fresh_inputs.municipalities,
         activities=fresh_inputs.activities,
         legal_natures=fresh_inputs.legal_natures,
     )
-    kept = stored.join(changed, "company_id", "left_anti")
+    kept = enrich.salted_join(stored, changed, "company_id", "left_anti")
     refreshed = kept.unionByName(enrich.registry_wide(fresh_inputs))
     return spark.read.parquet(write_version(refreshed, base))
