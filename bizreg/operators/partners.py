@@ -36,6 +36,30 @@ def partner_portfolio(company_partners: DataFrame, k: int = RANKING_SIZE) -> Dat
     return per_partner.orderBy(F.desc("company_count"), F.asc("partner_key")).limit(k)
 
 
+def partner_changes(partners: DataFrame, before: str, after: str) -> DataFrame:
+    """Partners that joined or left each company between two snapshots.
+
+    A partner is its partner key (tax id, else trimmed upper-case name);
+    'joined' when the (company, partner) pair is delivered only in ``after``,
+    'left' when only in ``before``.  One aggregate over the pairs of both
+    snapshots, no join.
+    """
+    pairs = partners.where(F.col("company_id").isNotNull() & F.col("snapshot").isin(before, after)).select(
+        "company_id", partner_key().alias("partner_key"), "partner_name", "snapshot"
+    ).where(F.col("partner_key").isNotNull())
+    seen = pairs.groupBy("company_id", "partner_key").agg(
+        F.max(F.col("snapshot") == before).alias("in_before"),
+        F.max(F.col("snapshot") == after).alias("in_after"),
+        F.min("partner_name").alias("partner_name"),
+    )
+    change = F.when(F.col("in_after") & ~F.col("in_before"), "joined").when(
+        F.col("in_before") & ~F.col("in_after"), "left"
+    )
+    return seen.select("company_id", "partner_key", "partner_name", change.alias("change")).where(
+        F.col("change").isNotNull()
+    )
+
+
 def smallest_label(lookup: DataFrame, code: str, label: str) -> DataFrame:
     """One row per lookup code with its smallest non-NULL label."""
     return lookup.where(F.col(code).isNotNull()).groupBy(code).agg(F.min(label).alias(label))

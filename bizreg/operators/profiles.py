@@ -108,6 +108,44 @@ def closures_by_month(establishments: DataFrame) -> DataFrame:
     return monthly_series(closed, "status_date", "closures")
 
 
+def net_openings_by_municipality(establishments: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Per municipality code and month: establishments opened (by start
+    date), closed (status 8, by status date) and the difference, with the
+    municipality's smallest label.  Months that are not real dates are left
+    out.  Openings and closures are stacked and summed in one aggregate."""
+    keyed = _keyed(establishments)
+    opened = (
+        keyed.select("company_id", "branch_no", "municipality_code", "start_date")
+        .distinct()
+        .select("municipality_code", yyyymm_of("start_date").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c"))
+    )
+    closed = (
+        keyed.where(F.col("status_code") == CLOSED_STATUS)
+        .select("company_id", "branch_no", "municipality_code", "status_date")
+        .distinct()
+        .select("municipality_code", yyyymm_of("status_date").alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c"))
+    )
+    counts = (
+        opened.unionByName(closed)
+        .where(F.col("month").isNotNull())
+        .groupBy("municipality_code", "month")
+        .agg(F.sum("o").cast(T.LongType()).alias("openings"), F.sum("c").cast(T.LongType()).alias("closures"))
+    )
+    labels = (
+        municipalities.where(F.col("municipality_code").isNotNull())
+        .groupBy(F.col("municipality_code").cast(T.IntegerType()).alias("municipality_code"))
+        .agg(F.min("municipality_name").alias("municipality_name"))
+    )
+    return counts.join(labels, "municipality_code", "left").select(
+        "municipality_code",
+        "municipality_name",
+        "month",
+        "openings",
+        "closures",
+        (F.col("openings") - F.col("closures")).alias("net_openings"),
+    )
+
+
 def status_profile(establishments: DataFrame, spark: SparkSession) -> DataFrame:
     """Distinct establishments per registration status, with the status label."""
     counts = (

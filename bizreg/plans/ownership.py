@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.functions.layouts import CURRENT_SNAPSHOT
+from bizreg.functions.layouts import CURRENT_SNAPSHOT, PREVIOUS_SNAPSHOT
 from bizreg.operators import conform, graph, partners
 from bizreg.sources.tables import RegistryTables
 
@@ -44,6 +44,13 @@ def foreign_partners_by_country(spark: SparkSession, root: str, snapshot: str =
     return partners.foreign_partners_by_country(tables.snapshot("partners", snapshot), tables.read("countries"))
 
 
+def partner_changes(
+    spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
+) -> DataFrame:
+    """Partners that joined or left each company between two snapshots."""
+    return partners.partner_changes(_tables(spark, root).read("partners"), before, after)
+
+
 def approx_distinct_partners_by_state(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
     tables = _tables(spark, root)
     published = conform.clean_partners(tables.snapshot("partners", snapshot))

@@ -61,6 +61,16 @@ LEFT JOIN (SELECT country_code, min(country_name COLLATE "C") AS name FROM count
            WHERE country_code IS NOT NULL GROUP BY country_code) c ON c.country_code = f.country_code
 """
 
+PARTNER_CHANGES_SQL = f"""
+WITH p AS (SELECT company_id, {_KEY} AS partner_key, partner_name, snapshot FROM partners
+           WHERE company_id IS NOT NULL AND snapshot IN ('2401', '2402')),
+s AS (SELECT company_id, partner_key, bool_or(snapshot = '2401') AS b, bool_or(snapshot = '2402') AS a,
+             min(partner_name COLLATE "C") AS partner_name
+      FROM p WHERE partner_key IS NOT NULL GROUP BY company_id, partner_key)
+SELECT company_id, partner_key, partner_name, CASE WHEN a THEN 'joined' ELSE 'left' END AS change
+FROM s WHERE a <> b
+"""
+
 EXACT_DISTINCT_PARTNERS_BY_STATE_SQL = f"""
 WITH s AS (SELECT DISTINCT state, company_id FROM establishments WHERE snapshot = '2402'),
 k AS (SELECT DISTINCT company_id, {_KEY} AS partner_key FROM ({_PUBLISHED}) p WHERE company_id IS NOT NULL)

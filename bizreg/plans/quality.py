@@ -121,6 +121,13 @@ def closures_by_month(spark: SparkSession, root: str, snapshot: str = CURRENT_SN
     return profiles.closures_by_month(_tables(spark, root).snapshot("establishments", snapshot))
 
 
+def net_openings_by_municipality(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    tables = _tables(spark, root)
+    return profiles.net_openings_by_municipality(
+        tables.snapshot("establishments", snapshot), tables.read("municipalities")
+    )
+
+
 def status_profile(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
     return profiles.status_profile(_tables(spark, root).snapshot("establishments", snapshot), spark)
 

@@ -116,6 +116,22 @@ FROM (SELECT DISTINCT company_id, branch_no, status_date FROM establishments
 GROUP BY 1
 """
 
+NET_OPENINGS_BY_MUNICIPALITY_SQL = f"""
+WITH k AS (SELECT * FROM establishments WHERE snapshot = '2402' AND company_id IS NOT NULL AND branch_no IS NOT NULL),
+o AS (SELECT municipality_code, CAST(start_date // 100 AS INTEGER) AS month, 1 AS o, 0 AS c
+      FROM (SELECT DISTINCT company_id, branch_no, municipality_code, start_date FROM k)
+      WHERE {_valid_date('start_date')}),
+c AS (SELECT municipality_code, CAST(status_date // 100 AS INTEGER) AS month, 0 AS o, 1 AS c
+      FROM (SELECT DISTINCT company_id, branch_no, municipality_code, status_date FROM k WHERE status_code = 8)
+      WHERE {_valid_date('status_date')}),
+n AS (SELECT CAST(municipality_code AS INTEGER) AS municipality_code, min(municipality_name COLLATE "C") AS municipality_name
+      FROM municipalities WHERE municipality_code IS NOT NULL GROUP BY 1)
+SELECT x.municipality_code, n.municipality_name, x.month, x.openings, x.closures, x.openings - x.closures AS net_openings
+FROM (SELECT municipality_code, month, CAST(sum(o) AS BIGINT) AS openings, CAST(sum(c) AS BIGINT) AS closures
+      FROM (SELECT * FROM o UNION ALL SELECT * FROM c) GROUP BY 1, 2) x
+LEFT JOIN n ON n.municipality_code = x.municipality_code
+"""
+
 STATUS_PROFILE_SQL = """
 WITH d(code, name) AS (VALUES (1, 'NULA'), (2, 'ATIVA'), (3, 'SUSPENSA'), (4, 'INAPTA'), (8, 'BAIXADA'))
 SELECT s.status_code, d.name AS status_name, s.n AS establishment_count FROM (

@@ -12,6 +12,7 @@ CASES = [
     (ownership.partner_portfolio, ownership_sql.PARTNER_PORTFOLIO_SQL),
     (ownership.partner_qualification_profile, ownership_sql.PARTNER_QUALIFICATION_PROFILE_SQL),
     (ownership.foreign_partners_by_country, ownership_sql.FOREIGN_PARTNERS_BY_COUNTRY_SQL),
+    (ownership.partner_changes, ownership_sql.PARTNER_CHANGES_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (quality.openings_by_month, quality_sql.OPENINGS_BY_MONTH_SQL),
     (quality.closures_by_month, quality_sql.CLOSURES_BY_MONTH_SQL),
     (quality.status_profile, quality_sql.STATUS_PROFILE_SQL),
+    (quality.net_openings_by_municipality, quality_sql.NET_OPENINGS_BY_MUNICIPALITY_SQL),
     (quality.company_size_profile, quality_sql.COMPANY_SIZE_PROFILE_SQL),
     (quality.postal_code_quality, quality_sql.POSTAL_CODE_QUALITY_SQL),
     (quality.phone_normalization, quality_sql.PHONE_NORMALIZATION_SQL),
