@@ -124,8 +124,10 @@ def expected_check_digits(company_id: Column | str, branch_no: Column | str) ->
     NULL for a negative or too-wide base id or branch number.
     """
     cid, br = _col(company_id), _col(branch_no)
-    body = F.concat(F.lpad(cid.cast("string"), 8, "0"), F.lpad(br.cast("string"), 4, "0"))
-    digits = [F.substring(body, i + 1, 1).cast(T.IntegerType()) for i in range(12)]
+    # The 12 digits of base id and branch, as one number: digit i (from the
+    # left, 0-based) is (number / 10^(11 - i)) mod 10.
+    number = cid.cast(T.LongType()) * 10_000 + br.cast(T.LongType())
+    digits = [F.floor(number / 10 ** (11 - i)) % 10 for i in range(12)]
 
     def check(ds: list[Column], weights: tuple[int, ...]) -> Column:
         total = ds[0] * weights[0]

@@ -80,7 +80,7 @@ def closure_risk(wide: DataFrame, seed: int = 7) -> DataFrame:
         ],
         outputCol="features",
     )
-    trees = RandomForestClassifier(numTrees=60, maxDepth=8, maxBins=64, minInstancesPerNode=5, seed=seed)
+    trees = RandomForestClassifier(numTrees=30, maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=seed)
     model = Pipeline(stages=[state, features, trees]).fit(examples.where(~is_test()))
     scored = model.transform(examples.where(is_test()))
     return scored.select(

@@ -49,14 +49,14 @@ def check_digit_report(establishments: DataFrame) -> DataFrame:
         .where(F.col("company_id").isNotNull() & F.col("branch_no").isNotNull() & F.col("check_digits").isNotNull())
         .distinct()
     )
-    expected = expected_check_digits("company_id", "branch_no")
-    return ids.select(
+    with_expected = ids.withColumn("expected_check_digits", expected_check_digits("company_id", "branch_no"))
+    return with_expected.select(
         "company_id",
         "branch_no",
         "check_digits",
         registry_number("company_id", "branch_no", "check_digits").alias("registry_number"),
-        expected.alias("expected_check_digits"),
-        F.coalesce(F.col("check_digits") == expected, F.lit(False)).alias("valid"),
+        "expected_check_digits",
+        F.coalesce(F.col("check_digits") == F.col("expected_check_digits"), F.lit(False)).alias("valid"),
     )
 
 
