@@ -41,23 +41,25 @@ from bizreg.operators.conform import (
 
 # A join key holding at least this many fact rows is salted.
 HOT_KEY_ROWS = 200_000
-# Number of salts a hot key's rows are spread over.
-HOT_KEY_SALTS = 64
+# Most salts one hot key is spread over (bounds how often its dim rows repeat).
+MAX_SALTS = 4_096
 
 
-def hot_keys(fact: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys with at least ``hot_key_rows`` rows, flagged ``_hot``.
+def hot_keys(fact: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
+    """Keys with at least ``hot_key_rows`` rows and the number of salts each
+    needs (about one per ``hot_key_rows`` rows, at most ``max_salts``).
 
-    There are at most ``rows(fact) / hot_key_rows`` of them, a proven bound,
+    There are at most ``rows(fact) / hot_key_rows`` hot keys, a proven bound,
     so the result is safe to broadcast.  The count is a partial aggregate per
     task, so counting a hot key is itself spread over all tasks.
     """
+    salts = F.least(F.ceil(F.col("_rows") / F.lit(hot_key_rows)), F.lit(max_salts)).cast(T.LongType())
     return (
         fact.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= hot_key_rows)
-        .select(key, F.lit(True).alias("_hot"))
+        .select(key, salts.alias("_salts"))
     )
 
 
@@ -67,27 +69,29 @@ def salted_join(
     key: str,
     how: str,
     hot_key_rows: int = HOT_KEY_ROWS,
-    salts: int = HOT_KEY_SALTS,
+    max_salts: int = MAX_SALTS,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` without overloading one task.
 
-    Fact rows of hot keys get a salt in ``[0, salts)`` computed from the row
-    itself (deterministic, so a recomputed task gives the same salt) and the
-    dim rows of hot keys are repeated once per salt; all other rows use salt
-    0.  The join on (key, salt) is then exactly the plain join, but a hot
-    key's rows are spread over ``salts`` tasks.  Only the bounded hot-key
-    list is broadcast.
+    Fact rows of a hot key get a salt in ``[0, salts)``, computed from the
+    row itself (deterministic, so a recomputed task gives the same salt), and
+    the dim rows of that key are repeated once per salt; all other rows use
+    salt 0.  The join on (key, salt) is exactly the plain join (inner, left,
+    semi or anti), but a key with r rows is spread over about
+    ``r / hot_key_rows`` tasks.  Only the bounded hot-key list is broadcast.
     """
-    hot = F.broadcast(hot_keys(fact, key, hot_key_rows))
+    hot = F.broadcast(hot_keys(fact, key, hot_key_rows, max_salts))
     fact_columns = fact.columns
     salted_fact = fact.join(hot, key, "left").select(
         *fact_columns,
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*fact_columns), F.lit(salts))).otherwise(F.lit(0)).alias("_salt"),
+        F.coalesce(F.pmod(F.xxhash64(*fact_columns), F.col("_salts")), F.lit(0).cast(T.LongType())).alias("_salt"),
     )
-    zero, last = F.lit(0).cast(T.LongType()), F.lit(salts - 1).cast(T.LongType())
+    zero = F.lit(0).cast(T.LongType())
     salted_dim = dim.join(hot, key, "left").select(
         *dim.columns,
-        F.explode(F.when(F.col("_hot"), F.sequence(zero, last)).otherwise(F.array(zero))).alias("_salt"),
+        F.explode(
+            F.when(F.col("_salts").isNotNull(), F.sequence(zero, F.col("_salts") - 1)).otherwise(F.array(zero))
+        ).alias("_salt"),
     )
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
