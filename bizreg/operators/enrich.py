@@ -70,6 +70,7 @@ def salted_join(
     how: str,
     hot_key_rows: int = HOT_KEY_ROWS,
     max_salts: int = MAX_SALTS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` without overloading one task.
 
@@ -78,9 +79,10 @@ def salted_join(
     the dim rows of that key are repeated once per salt; all other rows use
     salt 0.  The join on (key, salt) is exactly the plain join (inner, left,
     semi or anti), but a key with r rows is spread over about
-    ``r / hot_key_rows`` tasks.  Only the bounded hot-key list is broadcast.
+    ``r / hot_key_rows`` tasks.  Only the bounded hot-key list is broadcast;
+    a caller joining the same fact keys repeatedly can pass it as ``hot``.
     """
-    hot = F.broadcast(hot_keys(fact, key, hot_key_rows, max_salts))
+    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, hot_key_rows, max_salts))
     fact_columns = fact.columns
     salted_fact = fact.join(hot, key, "left").select(
         *fact_columns,

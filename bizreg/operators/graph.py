@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizreg.operators.enrich import HOT_KEY_ROWS, salted_join
+from bizreg.operators.enrich import HOT_KEY_ROWS, hot_keys, salted_join
 from bizreg.session import shared_dir
 
 # Rounds after which an iteration is considered not to converge.
@@ -53,29 +53,32 @@ def connected_components(edges: DataFrame, src: str = "owner_id", dst: str = "co
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     undirected = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    undirected = _checkpointed(undirected)
-    labels = undirected.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
+    neighbours = _checkpointed(undirected.withColumnRenamed("a", "node"))
+    # High-degree nodes are found once; the edge list does not change.
+    hubs = _checkpointed(hot_keys(neighbours, "node", hot_key_rows))
+    labels = neighbours.groupBy("node").agg(F.least(F.col("node"), F.min("b")).alias("label"))
     labels = _checkpointed(labels)
     for _ in range(MAX_ROUNDS):
-        # Each node hears the labels of its neighbours.
-        heard = salted_join(
-            undirected.withColumnRenamed("a", "node"), labels, "node", "inner", hot_key_rows
-        ).select(F.col("b").alias("node"), "label")
-        merged = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label of one's label.
+        # Each node hears the labels of its neighbours and keeps the smallest;
+        # its previous label rides along to tell whether anything changed.
+        heard = salted_join(neighbours, labels, "node", "inner", hot=hubs).select(
+            F.col("b").alias("node"), "label", F.lit(None).cast(T.LongType()).alias("old")
+        )
+        merged = (
+            labels.select("node", "label", F.col("label").alias("old"))
+            .unionByName(heard)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        )
+        # Pointer jumping: adopt the label of one's label.  Many nodes share
+        # one label (a large component), so that key is salted.
         parents = merged.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        # Many nodes share one label (a large component), so salt that key.
         jumped = salted_join(merged, parents, "label", "left", hot_key_rows).select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
+            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label"), "old"
         )
         jumped = _checkpointed(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     else:
