@@ -187,7 +187,10 @@ def registry_wide(inputs: BuildInputs, hot_key_rows: int = HOT_KEY_ROWS) -> Data
     activities = _lookup_side(distinct_rows(inputs.activities), "activity_code", "activity_name", T.IntegerType())
     profile = company_profile(inputs.companies, inputs.legal_natures, inputs.tax_regime)
     est = clean_establishments(inputs.establishments)
-    wide = salted_join(est, profile, "company_id", "inner", hot_key_rows)
+    # Hot companies are counted on the delivered rows (copies included), so
+    # the count runs beside the removal of repeated rows, not after it.
+    hot = hot_keys(inputs.establishments.select("company_id"), "company_id", hot_key_rows)
+    wide = salted_join(est, profile, "company_id", "inner", hot=hot)
     wide = wide.join(municipalities, "municipality_code", "left")
     wide = wide.join(activities, "activity_code", "left")
     return wide.select(*WIDE_COLUMNS)

@@ -22,6 +22,7 @@ from bizreg.functions.columns import valid_yyyymmdd
 from bizreg.functions.layouts import BUILD_INPUTS, LAYOUTS
 from bizreg.operators.ledger import ledger_contains
 from bizreg.plans.publishing import DEFAULT_DATABASE, build_and_publish
+from bizreg.session import run_concurrently
 from bizreg.sinks.lake import read_lake_dataset, reload_snapshot
 from bizreg.sources import landing
 from bizreg.sources.tables import RegistryTables
@@ -162,13 +163,17 @@ def convert_delivery(spark: SparkSession, landing_root: str, lake_root: str) ->
     for r in routed_rows:
         if r["entity"] is not None:
             files_by_entity.setdefault(r["entity"], []).append(r["source_file"])
-    written = []
-    for entity, files in sorted(files_by_entity.items()):
+    def convert(entity: str, files: list[str]):
         rows = landing.entity_rows(spark, landing_root, sorted(files), entity).withColumn(
             "snapshot", routing.route_snapshot("source_file")
         )
+        return lambda: reload_snapshot(rows, f"{lake_root.rstrip('/')}/{entity}")
+
+    # Entities are independent: their scans and writes run side by side.
+    run_concurrently({entity: convert(entity, files) for entity, files in files_by_entity.items()})
+    written = []
+    for entity in sorted(files_by_entity):
         path = f"{lake_root.rstrip('/')}/{entity}"
-        reload_snapshot(rows, path)
         snapshots = sorted({r["snapshot"] for r in routed_rows if r["entity"] == entity})
         stored = read_lake_dataset(spark, path, entity).where(F.col("snapshot").isin(snapshots))
         written.append(

@@ -11,9 +11,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -44,3 +49,24 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(jobs: dict[str, Callable[[], T]], max_workers: int = 4) -> dict[str, T]:
+    """Run independent Spark actions from several driver threads.
+
+    Spark schedules jobs of one application side by side, so small writes
+    share the executors instead of waiting for each other.  Every job runs
+    to its end; the first failure is raised afterwards.
+    """
+    results: dict[str, T] = {}
+    errors: list[Exception] = []
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
