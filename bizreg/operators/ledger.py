@@ -83,6 +83,28 @@ def ledger_view(state: DataFrame) -> DataFrame:
     return state.select(*LEDGER_COLUMNS)
 
 
+def ledger_gaps(ledger: DataFrame, downloaded: str = "1") -> DataFrame:
+    """Reference months between the ledger's first and last month that have
+    no downloaded load: missing from the ledger, or in another state.
+
+    The month range comes from the ledger itself (one row per month of the
+    calendar between its bounds), so it grows only with the years covered.
+    """
+    bounds = ledger.agg(
+        F.to_date(F.min("ref_date").cast(T.StringType()), "yyyyMMdd").alias("first"),
+        F.to_date(F.max("ref_date").cast(T.StringType()), "yyyyMMdd").alias("last"),
+    )
+    months = bounds.select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    ).select(F.date_format("month", "yyyyMMdd").cast(T.IntegerType()).alias("ref_date"))
+    known = ledger.select("ref_date", "load_state")
+    return (
+        months.join(known, "ref_date", "left")
+        .where(F.col("load_state").isNull() | (F.col("load_state") != downloaded))
+        .select("ref_date", "load_state")
+    )
+
+
 def ledger_contains(dates: DataFrame, events: DataFrame, date_column: str = "ref_date") -> DataFrame:
     """For each row of ``dates``, ``in_ledger``: 1 when its date is a recorded
     reference date (whatever its state), 0 when not, NULL for a NULL date."""

@@ -136,6 +136,19 @@ def mei_share_by_activity(wide: DataFrame) -> DataFrame:
     )
 
 
+def active_by_activity_division(wide: DataFrame) -> DataFrame:
+    """Active wide rows per state and two-digit activity division (the first
+    two digits of the seven-digit activity code); unknown codes form a NULL
+    division."""
+    code = F.col("activity_code")
+    division = F.when(code.between(0, 9_999_999), F.floor(code / 100_000).cast(T.IntegerType()))
+    return (
+        wide.where(F.col("status_code") == ACTIVE_STATUS)
+        .groupBy("state", division.alias("activity_division"))
+        .agg(F.count(F.lit(1)).alias("active_establishments"))
+    )
+
+
 def shared_contact_emails(establishments: DataFrame, min_companies: int = 5) -> DataFrame:
     """Addresses used by at least ``min_companies`` companies (accounting
     offices and the like), with their company and establishment counts."""

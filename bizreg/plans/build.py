@@ -179,6 +179,10 @@ def mei_share_by_activity(spark: SparkSession, root: str, snapshot: str = CURREN
     return reports.mei_share_by_activity(registry_wide(spark, root, snapshot))
 
 
+def active_by_activity_division(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    return reports.active_by_activity_division(registry_wide(spark, root, snapshot))
+
+
 def mailing_list_unique_emails(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
     return reports.mailing_list_unique_emails(mailing_list(spark, root, snapshot))
 

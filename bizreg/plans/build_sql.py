@@ -160,6 +160,12 @@ SELECT activity_name, count(*) AS active, count(*) FILTER (WHERE mei_flag = 'S')
 FROM ({REGISTRY_WIDE_SQL}) w WHERE status_code = 2 GROUP BY activity_name
 """
 
+ACTIVE_BY_ACTIVITY_DIVISION_SQL = f"""
+SELECT state, CASE WHEN activity_code BETWEEN 0 AND 9999999 THEN CAST(activity_code // 100000 AS INTEGER) END
+         AS activity_division, count(*) AS active_establishments
+FROM ({REGISTRY_WIDE_SQL}) w WHERE status_code = 2 GROUP BY 1, 2
+"""
+
 SEGMENT_CONTACT_LIST_SQL = f"""
 SELECT DISTINCT company_id, branch_no, email, municipality_name FROM ({MAILING_LIST_SQL}) m
 WHERE state = 'SP' AND size_code IN (1, 3) AND starts_with(activity_name, 'COMERCIO VAREJISTA DE')

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizreg.operators import ledger as operators_ledger
 from bizreg.operators.ledger import STATE_SCHEMA, fold_events, ledger_view
 from bizreg.session import scratch_dir
 from bizreg.sinks.lake import write_version
@@ -21,6 +22,13 @@ def update_ledger(spark: SparkSession, ledger_path: str | None, events: DataFram
     return write_version(fold_events(current, events), ledger_dir)
 
 
+def ledger_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months of the ledger's span with no downloaded load, as folded from
+    the download log."""
+    events = RegistryTables(spark, root).read("ledger_events")
+    return operators_ledger.ledger_gaps(ledger_view(fold_events(empty_ledger(spark), events)))
+
+
 def load_ledger(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Fold the download log into the ledger, then apply the same log again
     (which must change nothing) and return the stored ledger."""

@@ -26,6 +26,7 @@ CASES = [
     (build.top_municipalities_by_state, build_sql.TOP_MUNICIPALITIES_BY_STATE_SQL),
     (build.mei_share_by_activity, build_sql.MEI_SHARE_BY_ACTIVITY_SQL),
     (build.segment_contact_list, build_sql.SEGMENT_CONTACT_LIST_SQL),
+    (build.active_by_activity_division, build_sql.ACTIVE_BY_ACTIVITY_DIVISION_SQL),
 ]
 
 

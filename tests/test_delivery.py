@@ -134,6 +134,7 @@ def test_reference_dates(spark, small_dir, landed):
 def test_load_ledger_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(ledger.load_ledger(spark, root), ledger_sql.LOAD_LEDGER_SQL, root)
+    assert_same(ledger.ledger_gaps(spark, root), ledger_sql.LEDGER_GAPS_SQL, root)
 
 
 def test_ledger_upserts_keep_ids_and_ignore_replays(spark):
