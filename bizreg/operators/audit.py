@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bizreg.functions.columns import snapshot_window_close
 from bizreg.operators.conform import distinct_rows, lookup_entries
@@ -108,7 +107,3 @@ def distinct_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for n, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def with_int_code(df: DataFrame, code: str) -> DataFrame:
-    return df.withColumn(code, F.col(code).cast(T.IntegerType()))

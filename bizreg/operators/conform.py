@@ -56,10 +56,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def clean_establishments(establishments: DataFrame) -> DataFrame:
+    """Projected establishments with repeated rows removed."""
     return distinct_rows(project_establishments(establishments))
 
 
 def clean_companies(companies: DataFrame) -> DataFrame:
+    """Projected companies with repeated rows removed (company versions kept)."""
     return distinct_rows(project_companies(companies))
 
 

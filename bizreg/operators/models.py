@@ -32,6 +32,7 @@ TEST_FOLD = 0
 
 
 def is_test(company_id: str = "company_id") -> F.Column:
+    """True for held-out examples: company ids ending in 0."""
     return F.pmod(F.col(company_id), F.lit(10)) == TEST_FOLD
 
 
@@ -94,6 +95,7 @@ def normalized_text(column: str) -> F.Column:
 
 
 def activity_examples(establishments: DataFrame) -> DataFrame:
+    """Distinct (company, branch, trade name, activity) examples with name and code present."""
     return (
         establishments.where(F.col("trade_name").isNotNull() & F.col("activity_code").isNotNull())
         .select("company_id", "branch_no", "trade_name", "activity_code")

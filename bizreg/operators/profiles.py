@@ -100,10 +100,12 @@ def monthly_series(establishments: DataFrame, date_column: str, count_name: str)
 
 
 def openings_by_month(establishments: DataFrame) -> DataFrame:
+    """Distinct establishments opened per month of their start date."""
     return monthly_series(establishments, "start_date", "openings")
 
 
 def closures_by_month(establishments: DataFrame) -> DataFrame:
+    """Distinct closed establishments per month of their status date."""
     closed = establishments.where(F.col("status_code") == CLOSED_STATUS)
     return monthly_series(closed, "status_date", "closures")
 

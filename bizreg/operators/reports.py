@@ -26,10 +26,12 @@ def count_by_label(wide: DataFrame, label: str) -> DataFrame:
 
 
 def count_by_municipality(wide: DataFrame) -> DataFrame:
+    """Wide rows per municipality name."""
     return count_by_label(wide, "municipality_name")
 
 
 def count_by_activity(wide: DataFrame) -> DataFrame:
+    """Wide rows per main-activity description."""
     return count_by_label(wide, "activity_name")
 
 
@@ -40,10 +42,12 @@ def top_by_count(counts: DataFrame, label: str, k: int = RANKING_SIZE) -> DataFr
 
 
 def top_municipalities(wide: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
+    """The municipality names with the most wide rows."""
     return top_by_count(count_by_municipality(wide), "municipality_name", k)
 
 
 def top_activities(wide: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
+    """The activity descriptions with the most wide rows."""
     return top_by_count(count_by_activity(wide), "activity_name", k)
 
 

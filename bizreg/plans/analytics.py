@@ -16,21 +16,26 @@ def _tables(spark: SparkSession, root: str) -> RegistryTables:
 
 
 def approx_capital_quantiles_by_nature(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Median and 90th percentile of share capital per legal nature (mergeable sketch)."""
     return sketches.capital_quantiles(_tables(spark, root).snapshot("companies", snapshot))
 
 
 def approx_heavy_hitter_emails(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Addresses used by at least 0.1% of the snapshot's establishment rows."""
     return sketches.heavy_hitter_emails(_tables(spark, root).snapshot("establishments", snapshot))
 
 
 def similar_company_names(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Companies whose legal names reduce to the same comparison key."""
     return names.similar_names(_tables(spark, root).snapshot("companies", snapshot))
 
 
 def closure_risk_model(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Held-out establishments scored with their learned chance of being closed."""
     wide = enrich.registry_wide(build_inputs(_tables(spark, root), snapshot))
     return models.closure_risk(wide)
 
 
 def activity_from_trade_name(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Held-out establishments with an activity suggested from their trade name."""
     return models.activity_from_trade_name(_tables(spark, root).snapshot("establishments", snapshot))

@@ -40,18 +40,22 @@ def registry_wide(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSH
 
 
 def project_establishments(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Establishments of a snapshot with the 16 columns the build uses."""
     return conform.project_establishments(_tables(spark, root).snapshot("establishments", snapshot))
 
 
 def project_companies(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Companies of a snapshot with id, legal name, size and legal nature."""
     return conform.project_companies(_tables(spark, root).snapshot("companies", snapshot))
 
 
 def project_tax_regime(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Tax-regime rows of a snapshot: id as delivered text and the two flags."""
     return conform.project_tax_regime(_tables(spark, root).snapshot("tax_regime", snapshot))
 
 
 def project_partners(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Partners of a snapshot with the four published columns."""
     return conform.project_partners(_tables(spark, root).snapshot("partners", snapshot))
 
 
@@ -110,18 +114,21 @@ def _clean_establishments(tables: RegistryTables, snapshot: str) -> DataFrame:
 
 
 def join_municipality(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Cleaned establishments with their municipality name (unmatched kept)."""
     tables = _tables(spark, root)
     joined = enrich.join_municipality(_clean_establishments(tables, snapshot), tables.read("municipalities"))
     return joined.select("company_id", "branch_no", "municipality_code", "municipality_name")
 
 
 def join_activity(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Cleaned establishments with their main activity's description (unmatched kept)."""
     tables = _tables(spark, root)
     joined = enrich.join_activity(_clean_establishments(tables, snapshot), tables.read("activities"))
     return joined.select("company_id", "branch_no", "activity_code", "activity_name")
 
 
 def join_company(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Cleaned establishments with their company's name, size and legal nature."""
     tables = _tables(spark, root)
     companies = conform.clean_companies(tables.snapshot("companies", snapshot))
     est = _clean_establishments(tables, snapshot).select("company_id", "branch_no")
@@ -130,16 +137,19 @@ def join_company(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHO
 
 
 def join_legal_nature(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Cleaned companies whose legal nature exists in the lookup."""
     tables = _tables(spark, root)
     companies = conform.clean_companies(tables.snapshot("companies", snapshot))
     return enrich.join_legal_nature(companies, tables.read("legal_natures"))
 
 
 def filter_legal_nature(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Cleaned companies of an allowed legal nature, as found in the lookup."""
     return enrich.filter_legal_nature(join_legal_nature(spark, root, snapshot))
 
 
 def join_tax_regime(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Cleaned establishments with the raw tax flags of their company."""
     tables = _tables(spark, root)
     flags = conform.clean_tax_regime(tables.snapshot("tax_regime", snapshot))
     est = _clean_establishments(tables, snapshot).select("company_id", "branch_no")
@@ -148,49 +158,61 @@ def join_tax_regime(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAP
 
 
 def active_with_email(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Wide rows that can be mailed: active, with an e-mail."""
     return reports.active_with_email(registry_wide(spark, root, snapshot))
 
 
 def mailing_list(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """The 19-column mailing list of a snapshot."""
     return reports.mailing_list(registry_wide(spark, root, snapshot))
 
 
 def count_by_municipality(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Wide rows per municipality name."""
     return reports.count_by_municipality(registry_wide(spark, root, snapshot))
 
 
 def count_by_activity(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Wide rows per activity description."""
     return reports.count_by_activity(registry_wide(spark, root, snapshot))
 
 
 def top_municipalities(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """The 50 municipality names with the most wide rows."""
     return reports.top_municipalities(registry_wide(spark, root, snapshot))
 
 
 def top_activities(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """The 50 activity descriptions with the most wide rows."""
     return reports.top_activities(registry_wide(spark, root, snapshot))
 
 
 def top_municipalities_by_state(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Per state, the five municipality names with the most wide rows."""
     return reports.top_municipalities_by_state(registry_wide(spark, root, snapshot))
 
 
 def mei_share_by_activity(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Per activity, active rows, MEI rows and their share."""
     return reports.mei_share_by_activity(registry_wide(spark, root, snapshot))
 
 
 def active_by_activity_division(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Active wide rows per state and two-digit activity division."""
     return reports.active_by_activity_division(registry_wide(spark, root, snapshot))
 
 
 def mailing_list_unique_emails(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """One mailing entry per trimmed address with a fixed representative."""
     return reports.mailing_list_unique_emails(mailing_list(spark, root, snapshot))
 
 
 def segment_contact_list(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """The mailing segment of small retail businesses in one state."""
     return reports.segment_contact_list(mailing_list(spark, root, snapshot))
 
 
 def shared_contact_emails(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Addresses shared by at least five companies."""
     return reports.shared_contact_emails(_tables(spark, root).snapshot("establishments", snapshot))
 

@@ -81,6 +81,7 @@ def completeness(routed: DataFrame, needed: tuple[str, ...] = BUILD_INPUTS) -> D
 
 
 def snapshot_completeness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered snapshot, the build inputs it lacks."""
     return completeness(landing.manifest(landed_paths(spark, root)))
 
 

@@ -21,12 +21,14 @@ def _tables(spark: SparkSession, root: str) -> RegistryTables:
 def snapshot_diff(
     spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
 ) -> DataFrame:
+    """Establishments added, removed or changed between two snapshots."""
     return history.snapshot_diff(_tables(spark, root).read("establishments"), before, after)
 
 
 def new_companies_since(
     spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
 ) -> DataFrame:
+    """Companies delivered in the later snapshot but not the earlier one."""
     tables = _tables(spark, root)
     return history.new_companies(tables.read("companies"), tables.read("establishments"), before, after)
 
@@ -34,6 +36,7 @@ def new_companies_since(
 def simples_members_on_date(
     spark: SparkSession, root: str, on_date: int = 20240131, snapshot: str = CURRENT_SNAPSHOT
 ) -> DataFrame:
+    """Companies enrolled in the Simples regime on a date."""
     return history.simples_members(_tables(spark, root).snapshot("tax_regime", snapshot), on_date)
 
 

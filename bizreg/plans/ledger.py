@@ -12,6 +12,7 @@ from bizreg.sources.tables import RegistryTables
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
+    """A ledger state table without rows."""
     return spark.createDataFrame([], STATE_SCHEMA)
 
 

@@ -29,17 +29,20 @@ def ownership_chains(spark: SparkSession, root: str, snapshot: str = CURRENT_SNA
 
 
 def partner_portfolio(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """The 50 partners present in the most companies."""
     published = conform.clean_partners(_tables(spark, root).snapshot("partners", snapshot))
     return partners.partner_portfolio(published)
 
 
 def partner_qualification_profile(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Published partner rows per qualification, with its label."""
     tables = _tables(spark, root)
     published = conform.clean_partners(tables.snapshot("partners", snapshot))
     return partners.qualification_profile(published, tables.read("qualifications"))
 
 
 def foreign_partners_by_country(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Foreign partners and their companies per country of origin."""
     tables = _tables(spark, root)
     return partners.foreign_partners_by_country(tables.snapshot("partners", snapshot), tables.read("countries"))
 
@@ -52,6 +55,7 @@ def partner_changes(
 
 
 def approx_distinct_partners_by_state(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Estimated distinct partners of the companies present in each state."""
     tables = _tables(spark, root)
     published = conform.clean_partners(tables.snapshot("partners", snapshot))
     return partners.approx_distinct_partners_by_state(tables.snapshot("establishments", snapshot), published)

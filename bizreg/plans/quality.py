@@ -81,6 +81,7 @@ def check_unique_keys(spark: SparkSession, root: str, snapshot: str = CURRENT_SN
 
 
 def lookup_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup codes that carry more than one label."""
     tables = _tables(spark, root)
     return audit.lookup_label_conflicts({name: tables.read(name) for name in LOOKUP_TABLES})
 
@@ -97,31 +98,38 @@ def orphan_establishments(
 
 
 def late_shard_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded after their snapshot's delivery window, per table and snapshot."""
     tables = _tables(spark, root)
     return audit.late_rows_report({name: tables.read(name) for name in ("establishments", "companies", "partners", "tax_regime")})
 
 
 def registry_number_check_digits(spark: SparkSession, root: str) -> DataFrame:
+    """Registry numbers checked against their modulo-11 digits."""
     return profiles.check_digit_report(_tables(spark, root).read("establishments"))
 
 
 def head_office_consistency(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Companies without exactly one head office in the snapshot."""
     return profiles.head_office_consistency(_tables(spark, root).snapshot("establishments", snapshot))
 
 
 def establishment_branch_counts(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """The 50 companies with the most establishments."""
     return profiles.branch_counts(_tables(spark, root).snapshot("establishments", snapshot))
 
 
 def openings_by_month(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Establishment openings per month of the snapshot."""
     return profiles.openings_by_month(_tables(spark, root).snapshot("establishments", snapshot))
 
 
 def closures_by_month(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Establishment closures per month of the snapshot."""
     return profiles.closures_by_month(_tables(spark, root).snapshot("establishments", snapshot))
 
 
 def net_openings_by_municipality(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Openings, closures and their difference per municipality and month."""
     tables = _tables(spark, root)
     return profiles.net_openings_by_municipality(
         tables.snapshot("establishments", snapshot), tables.read("municipalities")
@@ -129,18 +137,22 @@ def net_openings_by_municipality(spark: SparkSession, root: str, snapshot: str =
 
 
 def status_profile(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Establishments per registration status, labelled."""
     return profiles.status_profile(_tables(spark, root).snapshot("establishments", snapshot), spark)
 
 
 def company_size_profile(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Companies per size class, labelled."""
     return profiles.company_size_profile(_tables(spark, root).snapshot("companies", snapshot), spark)
 
 
 def postal_code_quality(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Missing, short, valid and invalid postal codes per state."""
     return profiles.postal_code_quality(_tables(spark, root).snapshot("establishments", snapshot))
 
 
 def phone_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct first phones classified and written in international form."""
     return profiles.phone_normalization(_tables(spark, root).read("establishments"))
 
 
