@@ -122,11 +122,20 @@ def read_lines(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
     return with_file_columns(raw, root)
 
 
+def scanned_file_path() -> Column:
+    """Path of the file a scanned row came from, as plain text.
+
+    Spark reports it as a URI with special characters percent-encoded (a
+    space as %20); a literal '+' is protected so decoding keeps it.
+    """
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def with_file_columns(raw_lines: DataFrame, root: str) -> DataFrame:
     """Decode raw lines and add the source file and the time it landed."""
     return raw_lines.select(
         latin1_to_cp1252("line").alias("line"),
-        relative_path(F.col("_metadata.file_path"), root).alias("source_file"),
+        relative_path(scanned_file_path(), root).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 

@@ -124,6 +124,16 @@ def test_manifest_from_folder_listing(spark, landing_dir):
     }
 
 
+def test_paths_with_spaces_plus_and_percent_keep_their_names(spark, tmp_path):
+    folder = str(tmp_path / "landing with space")
+    # Made-up folder and file names with characters that URIs encode.
+    _write(folder, "CNPJ_A B+C/20240101_2401_PAISES1%.CSV", ['"1";"BRASIL"'])
+    rows = delivery.scan_entity(spark, folder, "countries").collect()
+    assert [(r["country_code"], r["country_name"], r["source_file"]) for r in rows] == [
+        (1, "BRASIL", "CNPJ_A B+C/20240101_2401_PAISES1%.CSV")
+    ]
+
+
 def test_refresh_refuses_an_incomplete_snapshot(spark, landing_dir, tmp_path):
     with pytest.raises(ValueError, match="incomplete"):
         delivery.refresh_registry(spark, landing_dir, str(tmp_path / "lake"), "2403", database="refused")
