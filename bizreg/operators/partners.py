@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bizreg.functions.columns import strip_whitespace
 from bizreg.functions.layouts import RANKING_SIZE
+from bizreg.operators.enrich import salted_join
 
 
 def partner_key() -> Column:
@@ -107,7 +109,14 @@ def approx_distinct_partners_by_state(
         .where(F.col("partner_key").isNotNull())
         .distinct()
     )
-    joined = states.join(keys, "company_id", "left")
+    # A company has at most one row per state but may have very many partners,
+    # so the partner side is the one salted.
+    matched = salted_join(keys, states, "company_id", "inner")
+    with_partners = matched.select("state", "partner_key")
+    without = states.join(keys.select("company_id").distinct(), "company_id", "left_anti").select(
+        "state", F.lit(None).cast(T.StringType()).alias("partner_key")
+    )
+    joined = with_partners.unionByName(without)
     return joined.groupBy("state").agg(
         F.approx_count_distinct("partner_key", relative_error).cast("double").alias("approx_partners")
     )
