@@ -1,7 +1,7 @@
 """Run one job from the command line, e.g. under spark-submit::
 
-    spark-submit -m bizreg bizreg.plans.build:registry_wide s3://bucket/registry \\
-        snapshot=2402 --output s3://bucket/out/registry_wide
+    spark-submit --py-files bizreg.zip bizreg/__main__.py bizreg.plans.build:registry_wide \\
+        s3://bucket/registry snapshot=2402 --output s3://bucket/out/registry_wide
 
 The job is given as ``module:function`` and called with the session, the
 registry root and any ``name=value`` parameters.  Values are text (snapshot
