@@ -38,6 +38,23 @@ def partner_portfolio(company_partners: DataFrame, k: int = RANKING_SIZE) -> Dat
     return per_partner.orderBy(F.desc("company_count"), F.asc("partner_key")).limit(k)
 
 
+def age_profile(partners: DataFrame, qualifications: DataFrame) -> DataFrame:
+    """Distinct (company, partner) pairs per age band and qualification, with
+    the qualification's smallest label; a partner with two bands or
+    qualifications in one company counts under each."""
+    pairs = (
+        partners.where(F.col("company_id").isNotNull())
+        .select("company_id", partner_key().alias("partner_key"), "age_band_code", "qualification_code")
+        .where(F.col("partner_key").isNotNull())
+        .distinct()
+    )
+    counts = pairs.groupBy("age_band_code", "qualification_code").agg(F.count(F.lit(1)).alias("partners"))
+    labels = smallest_label(qualifications, "qualification_code", "qualification_name")
+    return counts.join(labels, "qualification_code", "left").select(
+        "age_band_code", "qualification_code", "qualification_name", "partners"
+    )
+
+
 def partner_changes(partners: DataFrame, before: str, after: str) -> DataFrame:
     """Partners that joined or left each company between two snapshots.
 

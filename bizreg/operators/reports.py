@@ -140,6 +140,15 @@ def mei_share_by_activity(wide: DataFrame) -> DataFrame:
     )
 
 
+def active_share_by_municipality(wide: DataFrame) -> DataFrame:
+    """Per municipality name (NULL included): wide rows, active rows and the
+    active share, a measure of how many registered businesses still run."""
+    return wide.groupBy("municipality_name").agg(
+        F.count(F.lit(1)).alias("establishments"),
+        F.count(F.when(F.col("status_code") == ACTIVE_STATUS, 1)).alias("active"),
+    ).withColumn("active_share", F.col("active").cast(T.DoubleType()) / F.col("establishments"))
+
+
 def active_by_activity_division(wide: DataFrame) -> DataFrame:
     """Active wide rows per state and two-digit activity division (the first
     two digits of the seven-digit activity code); unknown codes form a NULL

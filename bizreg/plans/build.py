@@ -197,6 +197,11 @@ def mei_share_by_activity(spark: SparkSession, root: str, snapshot: str = CURREN
     return reports.mei_share_by_activity(registry_wide(spark, root, snapshot))
 
 
+def active_share_by_municipality(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Wide rows, active rows and active share per municipality name."""
+    return reports.active_share_by_municipality(registry_wide(spark, root, snapshot))
+
+
 def active_by_activity_division(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
     """Active wide rows per state and two-digit activity division."""
     return reports.active_by_activity_division(registry_wide(spark, root, snapshot))

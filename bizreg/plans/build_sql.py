@@ -160,6 +160,12 @@ SELECT activity_name, count(*) AS active, count(*) FILTER (WHERE mei_flag = 'S')
 FROM ({REGISTRY_WIDE_SQL}) w WHERE status_code = 2 GROUP BY activity_name
 """
 
+ACTIVE_SHARE_BY_MUNICIPALITY_SQL = f"""
+SELECT municipality_name, count(*) AS establishments, count(*) FILTER (WHERE status_code = 2) AS active,
+       CAST(count(*) FILTER (WHERE status_code = 2) AS DOUBLE) / count(*) AS active_share
+FROM ({REGISTRY_WIDE_SQL}) w GROUP BY municipality_name
+"""
+
 ACTIVE_BY_ACTIVITY_DIVISION_SQL = f"""
 SELECT state, CASE WHEN activity_code BETWEEN 0 AND 9999999 THEN CAST(activity_code // 100000 AS INTEGER) END
          AS activity_division, count(*) AS active_establishments

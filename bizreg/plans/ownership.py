@@ -47,6 +47,12 @@ def foreign_partners_by_country(spark: SparkSession, root: str, snapshot: str =
     return partners.foreign_partners_by_country(tables.snapshot("partners", snapshot), tables.read("countries"))
 
 
+def partner_age_profile(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Partners of the snapshot per age band and qualification, labelled."""
+    tables = _tables(spark, root)
+    return partners.age_profile(tables.snapshot("partners", snapshot), tables.read("qualifications"))
+
+
 def partner_changes(
     spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
 ) -> DataFrame:

@@ -61,6 +61,17 @@ LEFT JOIN (SELECT country_code, min(country_name COLLATE "C") AS name FROM count
            WHERE country_code IS NOT NULL GROUP BY country_code) c ON c.country_code = f.country_code
 """
 
+PARTNER_AGE_PROFILE_SQL = f"""
+SELECT p.age_band_code, p.qualification_code, q.name AS qualification_name, p.n AS partners FROM (
+  SELECT age_band_code, qualification_code, count(*) AS n FROM (
+    SELECT DISTINCT company_id, {_KEY} AS partner_key, age_band_code, qualification_code
+    FROM partners WHERE snapshot = '2402' AND company_id IS NOT NULL) k
+  WHERE partner_key IS NOT NULL GROUP BY age_band_code, qualification_code) p
+LEFT JOIN (SELECT qualification_code, min(qualification_name COLLATE "C") AS name FROM qualifications
+           WHERE qualification_code IS NOT NULL GROUP BY qualification_code) q
+  ON q.qualification_code = p.qualification_code
+"""
+
 PARTNER_CHANGES_SQL = f"""
 WITH p AS (SELECT company_id, {_KEY} AS partner_key, partner_name, snapshot FROM partners
            WHERE company_id IS NOT NULL AND snapshot IN ('2401', '2402')),

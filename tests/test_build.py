@@ -27,6 +27,7 @@ CASES = [
     (build.mei_share_by_activity, build_sql.MEI_SHARE_BY_ACTIVITY_SQL),
     (build.segment_contact_list, build_sql.SEGMENT_CONTACT_LIST_SQL),
     (build.active_by_activity_division, build_sql.ACTIVE_BY_ACTIVITY_DIVISION_SQL),
+    (build.active_share_by_municipality, build_sql.ACTIVE_SHARE_BY_MUNICIPALITY_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (ownership.partner_qualification_profile, ownership_sql.PARTNER_QUALIFICATION_PROFILE_SQL),
     (ownership.foreign_partners_by_country, ownership_sql.FOREIGN_PARTNERS_BY_COUNTRY_SQL),
     (ownership.partner_changes, ownership_sql.PARTNER_CHANGES_SQL),
+    (ownership.partner_age_profile, ownership_sql.PARTNER_AGE_PROFILE_SQL),
 ]
 
 
