@@ -80,8 +80,8 @@ def snapshot_window_close(snapshot: Column | str) -> Column:
     Tags that are not four digits, or name no month, have no window (NULL).
     """
     s = _col(snapshot)
-    year = (F.lit(2000) + F.substring(s, 1, 2).cast(T.IntegerType()))
-    month = F.substring(s, 3, 2).cast(T.IntegerType())
+    year = F.lit(2000) + F.substring(s, 1, 2).try_cast(T.IntegerType())
+    month = F.substring(s, 3, 2).try_cast(T.IntegerType())
     ok = s.rlike(r"^[0-9]{4}$") & month.between(1, 12)
     return F.when(
         ok,

@@ -90,10 +90,10 @@ def ledger_gaps(ledger: DataFrame, downloaded: str = "1") -> DataFrame:
     The month range comes from the ledger itself (one row per month of the
     calendar between its bounds), so it grows only with the years covered.
     """
-    bounds = ledger.agg(
-        F.to_date(F.min("ref_date").cast(T.StringType()), "yyyyMMdd").alias("first"),
-        F.to_date(F.max("ref_date").cast(T.StringType()), "yyyyMMdd").alias("last"),
-    )
+    def as_date(value: F.Column) -> F.Column:
+        return F.to_date(F.try_to_timestamp(value.cast(T.StringType()), F.lit("yyyyMMdd")))
+
+    bounds = ledger.agg(as_date(F.min("ref_date")).alias("first"), as_date(F.max("ref_date")).alias("last"))
     months = bounds.select(
         F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
     ).select(F.date_format("month", "yyyyMMdd").cast(T.IntegerType()).alias("ref_date"))
