@@ -4,7 +4,7 @@ One streaming query per entity reads the landing folder as a file stream
 (recursively, preselecting file names that may carry the entity), keeps the
 rows of files that discovery and routing assign to that entity, types them
 exactly as the batch conversion does and stores each micro-batch in the
-entity's Parquet dataset, in a folder per batch id, partitioned by snapshot.
+entity's Parquet dataset, partitioned by snapshot and then by batch id.
 Each query's checkpoint records which files it has processed, so every file
 is loaded exactly once across restarts (a retried batch overwrites its own
 folder); input files are never moved or deleted.  ``availableNow`` runs
@@ -54,12 +54,21 @@ def entity_stream(spark: SparkSession, landing_root: str, entity: str, max_files
 
 
 def _batch_writer(path: str):
-    """Write each micro-batch into its own ``batch=<id>`` folder, partitioned
-    by snapshot.  A retried batch rewrites its folder, so a batch is never
-    stored twice, and the checkpoint guarantees no batch is skipped."""
+    """Write each micro-batch below ``snapshot=<tag>/batch=<id>``.
+
+    Dynamic partition overwrite replaces only the folders of this batch, so a
+    retried batch is never stored twice, other batches stay untouched, and
+    the checkpoint guarantees no batch is skipped.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("snapshot").parquet(f"{path}/batch={batch_id}")
+        (
+            batch.withColumn("batch", F.lit(batch_id).cast(T.LongType()))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot", "batch")
+            .parquet(path)
+        )
 
     return write
 
