@@ -72,6 +72,46 @@ def snapshot_diff(establishments: DataFrame, before: str, after: str) -> DataFra
     )
 
 
+def _values_by_snapshot(
+    df: DataFrame, keys: list[str], columns: list[str], before: str, after: str
+) -> DataFrame:
+    """Per key present in both snapshots, the largest value of each column in
+    each snapshot (one aggregate, no join)."""
+    rows = df.where(F.col("snapshot").isin(before, after))
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    aggs = []
+    for c in columns:
+        aggs.append(F.max(F.when(F.col("snapshot") == before, F.col(c))).alias(f"{c}_before"))
+        aggs.append(F.max(F.when(F.col("snapshot") == after, F.col(c))).alias(f"{c}_after"))
+    present = [
+        F.max((F.col("snapshot") == before).cast("int")).alias("_in_before"),
+        F.max((F.col("snapshot") == after).cast("int")).alias("_in_after"),
+    ]
+    grouped = rows.groupBy(*keys).agg(*aggs, *present)
+    return grouped.where((F.col("_in_before") == 1) & (F.col("_in_after") == 1)).drop("_in_before", "_in_after")
+
+
+def _any_differs(columns: list[str]) -> F.Column:
+    return reduce(lambda a, b: a | b, [~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in columns])
+
+
+def establishment_moves(establishments: DataFrame, before: str, after: str) -> DataFrame:
+    """Establishments delivered in both snapshots whose municipality or postal
+    code (largest value per snapshot) changed, with both values."""
+    columns = ["municipality_code", "postal_code"]
+    both = _values_by_snapshot(establishments, ["company_id", "branch_no"], columns, before, after)
+    return both.where(_any_differs(columns))
+
+
+def company_profile_changes(companies: DataFrame, before: str, after: str) -> DataFrame:
+    """Companies delivered in both snapshots whose size, legal nature or share
+    capital (largest value per snapshot) changed, with both values."""
+    columns = ["size_code", "legal_nature_code", "share_capital"]
+    both = _values_by_snapshot(companies, ["company_id"], columns, before, after)
+    return both.where(_any_differs(columns))
+
+
 def changed_companies(
     establishments: DataFrame, companies: DataFrame, tax_regime: DataFrame, before: str, after: str
 ) -> DataFrame:

@@ -33,6 +33,20 @@ def new_companies_since(
     return history.new_companies(tables.read("companies"), tables.read("establishments"), before, after)
 
 
+def establishment_moves(
+    spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
+) -> DataFrame:
+    """Establishments whose municipality or postal code changed between snapshots."""
+    return history.establishment_moves(_tables(spark, root).read("establishments"), before, after)
+
+
+def company_profile_changes(
+    spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
+) -> DataFrame:
+    """Companies whose size, legal nature or share capital changed between snapshots."""
+    return history.company_profile_changes(_tables(spark, root).read("companies"), before, after)
+
+
 def simples_members_on_date(
     spark: SparkSession, root: str, on_date: int = 20240131, snapshot: str = CURRENT_SNAPSHOT
 ) -> DataFrame:

@@ -67,3 +67,23 @@ GROUP BY t.company_id, t.branch_no, t.snapshot, t.landed_at, t.in_current
 """
 
 REGISTRY_WIDE_INCREMENTAL_SQL = REGISTRY_WIDE_SQL
+
+
+def _changes(table: str, keys: list[str], columns: list[str]) -> str:
+    key_list = ", ".join(keys)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    values = ", ".join(
+        f"max({c}) FILTER (WHERE snapshot = '2401') AS {c}_before, max({c}) FILTER (WHERE snapshot = '2402') AS {c}_after"
+        for c in columns
+    )
+    differs = " OR ".join(f"{c}_before IS DISTINCT FROM {c}_after" for c in columns)
+    return f"""
+SELECT * EXCLUDE (b, a) FROM (
+  SELECT {key_list}, {values}, bool_or(snapshot = '2401') AS b, bool_or(snapshot = '2402') AS a
+  FROM {table} WHERE snapshot IN ('2401', '2402') AND {not_null} GROUP BY {key_list})
+WHERE b AND a AND ({differs})
+"""
+
+
+ESTABLISHMENT_MOVES_SQL = _changes("establishments", ["company_id", "branch_no"], ["municipality_code", "postal_code"])
+COMPANY_PROFILE_CHANGES_SQL = _changes("companies", ["company_id"], ["size_code", "legal_nature_code", "share_capital"])

@@ -13,6 +13,8 @@ CASES = [
     (jobs.simples_members_on_date, history_sql.SIMPLES_MEMBERS_ON_DATE_SQL),
     (jobs.registry_current_state_merge, history_sql.REGISTRY_CURRENT_STATE_MERGE_SQL),
     (jobs.registry_wide_incremental, history_sql.REGISTRY_WIDE_INCREMENTAL_SQL),
+    (jobs.establishment_moves, history_sql.ESTABLISHMENT_MOVES_SQL),
+    (jobs.company_profile_changes, history_sql.COMPANY_PROFILE_CHANGES_SQL),
 ]
 
 
