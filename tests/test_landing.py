@@ -91,6 +91,26 @@ def test_company_files_parse_like_plain_python(spark, landing_dir):
     assert got == _expected(COMPANY_LINES, "companies")
 
 
+# Made-up partner lines: a kind out of the tinyint range, a masked person
+# number, leading zeros, an empty field and a line with one field too few.
+PARTNER_LINES = [
+    '"00000007";"300";"ANA";"***123456**";"49";"20200101";"";"";"";"00";"3"',
+    '"00000007";"1";"HOLDING SA";"00168658000107";"22";"19990101";"007";"0";"";"00";"0"',
+    '"00000008";"2";"RUI";"";"10";"00000000";"";"";"";"";"9"',
+    '"00000009";"3";"EVA";"";"37";"20240101";"105";"";"";"";',
+]
+
+
+def test_partner_files_parse_like_plain_python(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    _write(folder, "CNPJ_2403/20240312_2403_SOCIOS0.CSV", PARTNER_LINES)
+    rows = delivery.scan_entity(spark, folder, "partners")
+    got = sorted((tuple(r[:-2]) + (r[-1],) for r in rows.collect()), key=repr)
+    assert got == _expected(PARTNER_LINES, "partners")
+    kinds = {r["partner_name"]: (r["partner_kind"], r["corrupt_line"] is not None) for r in rows.collect()}
+    assert kinds["ANA"] == (None, True) and kinds["HOLDING SA"] == (1, False) and kinds["EVA"][1] is False
+
+
 def test_losses_are_counted_per_column(spark, landing_dir):
     got = {(r[0], r[1]): r[2] for r in delivery.delivery_losses(spark, landing_dir).collect()}
     assert got == {
