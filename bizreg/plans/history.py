@@ -82,13 +82,16 @@ def registry_wide_incremental(
     after: str = CURRENT_SNAPSHOT,
     table_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh a stored wide table of ``before`` to ``after`` by rewriting only
+    """Refresh a stored wide table of ``before`` to ``after``, rebuilding only
     the rows of companies whose inputs changed.
 
     The stored table is the wide table of ``before`` (written first); the
-    refreshed version keeps its rows of unchanged companies and adds the
-    ``after`` rows of changed ones, which equals a full rebuild because the
-    wide rows of a company depend only on its own inputs and the lookups.
+    refreshed version keeps its rows of unchanged companies as stored and
+    replaces those of changed companies by their ``after`` rows, which equals
+    a full rebuild because the wide rows of a company depend only on its own
+    inputs and the lookups.  The joins run for changed companies only; kept
+    rows are carried into the new version unchanged (plain Parquet has no
+    in-place row update, so each version is a new path).
     """
     tables = _tables(spark, root)
     base = table_dir or scratch_dir(spark, "wide-incremental")
