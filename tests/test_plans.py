@@ -51,6 +51,17 @@ def test_snapshot_filter_and_columns_reach_the_scan(spark, small_dir):
     assert "head_office_flag" not in scan and "street_name" not in scan and "email" in scan
 
 
+def test_mailing_filter_reaches_the_establishment_scan(spark, small_dir):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(build.mailing_list(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    scan = next(line for line in plan.splitlines() if "establishments.parquet" in line and "email" in line)
+    assert "EqualTo(status_code,2)" in scan and "IsNotNull(email)" in scan
+
+
 def test_allowed_legal_natures_reach_the_company_scan(spark, small_dir):
     plan = _plan(build.registry_wide(spark, small_dir))
     scan = next(line for line in plan.splitlines() if "companies.parquet" in line)
