@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from bizreg.functions.columns import coerce_company_id, strip_whitespace, valid_yyyymmdd
 from bizreg.functions.layouts import (
+    CLOSED_STATUS,
     COMPANY_COLUMNS,
     ESTABLISHMENT_COLUMNS,
     TAX_REGIME_COLUMNS,
@@ -112,6 +113,56 @@ def company_profile_changes(companies: DataFrame, before: str, after: str) -> Da
     return both.where(_any_differs(columns))
 
 
+def dormant_companies(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Companies still delivered whose every establishment is closed.
+
+    A branch is closed when it has a row with status 8; a company is dormant
+    when it has a company row and at least one branch, and all its branches
+    are closed.  Two aggregates (per branch, then per company) and one join
+    with the distinct company ids.
+    """
+    per_branch = (
+        establishments.where(F.col("company_id").isNotNull() & F.col("branch_no").isNotNull())
+        .groupBy("company_id", "branch_no")
+        .agg(F.max(F.coalesce(F.col("status_code") == CLOSED_STATUS, F.lit(False))).alias("closed"))
+    )
+    per_company = per_branch.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("establishments"), F.count(F.when(F.col("closed"), 1)).alias("closed")
+    )
+    names = (
+        companies.where(F.col("company_id").isNotNull())
+        .groupBy("company_id")
+        .agg(F.min("legal_name").alias("legal_name"))
+    )
+    return (
+        per_company.where(F.col("establishments") == F.col("closed"))
+        .join(names, "company_id", "inner")
+        .select("company_id", "legal_name", "establishments")
+    )
+
+
+def mei_transitions(tax_regime: DataFrame, before: str, after: str) -> DataFrame:
+    """Companies that entered or left the MEI regime between two snapshots.
+
+    Per integer company id and snapshot, the company is in MEI when some row
+    has the flag 'S' (trimmed, upper case).  'entered' when in MEI only in
+    ``after`` and delivered in both; 'left' when only in ``before``.
+    """
+    rows = tax_regime.where(F.col("snapshot").isin(before, after)).select(
+        coerce_company_id("company_id").alias("company_id"),
+        "snapshot",
+        (F.upper(strip_whitespace("mei_flag")) == "S").alias("mei"),
+    ).where(F.col("company_id").isNotNull())
+    per_company = rows.groupBy("company_id").agg(
+        F.max(F.when(F.col("snapshot") == before, F.coalesce(F.col("mei"), F.lit(False)))).alias("mei_before"),
+        F.max(F.when(F.col("snapshot") == after, F.coalesce(F.col("mei"), F.lit(False)))).alias("mei_after"),
+    )
+    change = F.when(~F.col("mei_before") & F.col("mei_after"), "entered").when(
+        F.col("mei_before") & ~F.col("mei_after"), "left"
+    )
+    return per_company.select("company_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
 def changed_companies(
     establishments: DataFrame, companies: DataFrame, tax_regime: DataFrame, before: str, after: str
 ) -> DataFrame:

@@ -47,6 +47,19 @@ def company_profile_changes(
     return history.company_profile_changes(_tables(spark, root).read("companies"), before, after)
 
 
+def dormant_companies(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Companies still delivered whose every establishment is closed."""
+    tables = _tables(spark, root)
+    return history.dormant_companies(tables.snapshot("establishments", snapshot), tables.snapshot("companies", snapshot))
+
+
+def mei_transitions(
+    spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
+) -> DataFrame:
+    """Companies that entered or left the MEI regime between snapshots."""
+    return history.mei_transitions(_tables(spark, root).read("tax_regime"), before, after)
+
+
 def simples_members_on_date(
     spark: SparkSession, root: str, on_date: int = 20240131, snapshot: str = CURRENT_SNAPSHOT
 ) -> DataFrame:

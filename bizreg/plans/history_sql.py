@@ -85,5 +85,24 @@ WHERE b AND a AND ({differs})
 """
 
 
+DORMANT_COMPANIES_SQL = """
+WITH b AS (SELECT company_id, branch_no, bool_or(coalesce(status_code = 8, false)) AS closed
+           FROM establishments WHERE snapshot = '2402' AND company_id IS NOT NULL AND branch_no IS NOT NULL
+           GROUP BY company_id, branch_no),
+c AS (SELECT company_id, count(*) AS establishments, count(*) FILTER (WHERE closed) AS closed FROM b GROUP BY company_id),
+n AS (SELECT company_id, min(legal_name COLLATE "C") AS legal_name FROM companies
+      WHERE snapshot = '2402' AND company_id IS NOT NULL GROUP BY company_id)
+SELECT c.company_id, n.legal_name, c.establishments FROM c JOIN n USING (company_id) WHERE c.establishments = c.closed
+"""
+
+MEI_TRANSITIONS_SQL = """
+WITH r AS (SELECT CASE WHEN regexp_full_match(trim(company_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(company_id) AS BIGINT) END AS company_id,
+                  snapshot, coalesce(upper(regexp_replace(mei_flag, '^\\s+|\\s+$', '', 'g')) = 'S', false) AS mei
+           FROM tax_regime WHERE snapshot IN ('2401', '2402')),
+p AS (SELECT company_id, bool_or(mei) FILTER (WHERE snapshot = '2401') AS b, bool_or(mei) FILTER (WHERE snapshot = '2402') AS a
+      FROM r WHERE company_id IS NOT NULL GROUP BY company_id)
+SELECT company_id, CASE WHEN a AND NOT b THEN 'entered' ELSE 'left' END AS change FROM p WHERE a <> b
+"""
+
 ESTABLISHMENT_MOVES_SQL = _changes("establishments", ["company_id", "branch_no"], ["municipality_code", "postal_code"])
 COMPANY_PROFILE_CHANGES_SQL = _changes("companies", ["company_id"], ["size_code", "legal_nature_code", "share_capital"])

@@ -15,6 +15,8 @@ CASES = [
     (jobs.registry_wide_incremental, history_sql.REGISTRY_WIDE_INCREMENTAL_SQL),
     (jobs.establishment_moves, history_sql.ESTABLISHMENT_MOVES_SQL),
     (jobs.company_profile_changes, history_sql.COMPANY_PROFILE_CHANGES_SQL),
+    (jobs.dormant_companies, history_sql.DORMANT_COMPANIES_SQL),
+    (jobs.mei_transitions, history_sql.MEI_TRANSITIONS_SQL),
 ]
 
 
