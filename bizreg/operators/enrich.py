@@ -41,25 +41,29 @@ from bizreg.operators.conform import (
 
 # A join key holding at least this many fact rows is salted.
 HOT_KEY_ROWS = 200_000
-# Most salts one hot key is spread over (bounds how often its dim rows repeat).
-MAX_SALTS = 4_096
+# The hottest keys that are salted.  A key outside this list holds less than
+# one part in MAX_HOT_KEYS of all rows, which a single task can take.
+MAX_HOT_KEYS = 10_000
+# Rows without a key match nothing; they are dealt over this many salts.
+NULL_KEY_SALTS = 4_096
 
 
-def hot_keys(fact: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
-    """Keys with at least ``hot_key_rows`` rows and the number of salts each
-    needs (about one per ``hot_key_rows`` rows, at most ``max_salts``).
+def hot_keys(fact: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The hottest keys with at least ``hot_key_rows`` rows, and the number of
+    salts each needs (one per ``hot_key_rows`` rows).
 
-    There are at most ``rows(fact) / hot_key_rows`` hot keys, a proven bound,
-    so the result is safe to broadcast.  The count is a partial aggregate per
-    task, so counting a hot key is itself spread over all tasks.
+    The list has at most ``MAX_HOT_KEYS`` rows whatever the input size.  The
+    count is a partial aggregate per task, so counting a hot key is itself
+    spread over all tasks.
     """
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(hot_key_rows)), F.lit(max_salts)).cast(T.LongType())
     return (
         fact.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= hot_key_rows)
-        .select(key, salts.alias("_salts"))
+        .orderBy(F.desc("_rows"), key)
+        .limit(MAX_HOT_KEYS)
+        .select(key, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast(T.LongType()).alias("_salts"))
     )
 
 
@@ -69,7 +73,6 @@ def salted_join(
     key: str,
     how: str,
     hot_key_rows: int = HOT_KEY_ROWS,
-    max_salts: int = MAX_SALTS,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` without overloading one task.
@@ -77,18 +80,21 @@ def salted_join(
     Fact rows of a hot key get a salt in ``[0, salts)``, computed from the
     row itself (deterministic, so a recomputed task gives the same salt), and
     the dim rows of that key are repeated once per salt; all other rows use
-    salt 0.  The join on (key, salt) is exactly the plain join (inner, left,
-    semi or anti), but a key with r rows is spread over about
-    ``r / hot_key_rows`` tasks.  Only the bounded hot-key list is broadcast;
-    a caller joining the same fact keys repeatedly can pass it as ``hot``.
+    salt 0.  Fact rows without a key are spread by row hash alone.  The join
+    on (key, salt) is exactly the plain join (inner, left, semi or anti), but
+    a key with r rows is spread over about ``r / hot_key_rows`` tasks.  Only
+    the hot-key list, bounded by ``MAX_HOT_KEYS`` rows, is broadcast; a caller
+    joining the same fact keys repeatedly can pass it as ``hot``.
     """
-    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, hot_key_rows, max_salts))
-    fact_columns = fact.columns
+    hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, hot_key_rows))
+    row_hash = F.xxhash64(*fact.columns)
+    zero = F.lit(0).cast(T.LongType())
     salted_fact = fact.join(hot, key, "left").select(
-        *fact_columns,
-        F.coalesce(F.pmod(F.xxhash64(*fact_columns), F.col("_salts")), F.lit(0).cast(T.LongType())).alias("_salt"),
+        *fact.columns,
+        F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
+        .otherwise(F.coalesce(F.pmod(row_hash, F.col("_salts")), zero))
+        .alias("_salt"),
     )
-    zero = F.lit(0).cast(T.LongType())
     salted_dim = dim.join(hot, key, "left").select(
         *dim.columns,
         F.explode(

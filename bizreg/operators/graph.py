@@ -12,15 +12,19 @@ only values the driver sees per round are a row count used to stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizreg.operators.enrich import HOT_KEY_ROWS, hot_keys, salted_join
-from bizreg.session import shared_dir
+from bizreg.session import scratch_dir, shared_dir
 
-# Rounds after which an iteration is considered not to converge.
-MAX_ROUNDS = 200
+# Nodes that one task keeps in memory while it merges its edges.
+MERGED_NODES = 1_000_000
 
 
 def ownership_edges(partners: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def ownership_edges(partners: DataFrame) -> DataFrame:
     return (
         partners.where(F.col("company_id").isNotNull() & F.col("partner_tax_id").isNotNull())
         .select(
-            F.floor(F.col("partner_tax_id") / 1_000_000).cast(T.LongType()).alias("owner_id"),
+            F.expr("partner_tax_id div 1000000").alias("owner_id"),
             F.col("company_id").cast(T.LongType()).alias("company_id"),
         )
         .distinct()
@@ -40,55 +44,109 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "owner_id", dst: str = "company_id", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def connected_components(
+    edges: DataFrame, src: str = "owner_id", dst: str = "company_id", hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Connected components of an undirected graph given as an edge list.
 
     Returns (node, group_id, group_size) with group_id the smallest node id of
-    the component.  Each round propagates the smallest label seen over every
-    edge (min-label propagation) and then lets every node adopt its label's
-    label (pointer jumping), which shortens long chains quickly.  Self-edges
-    only add their node.  Edges of very high-degree nodes are salted in the
-    label join, so a holding company linked to a large share of all
-    companies does not land in one task.
+    the component.  Self-edges only add their node.  Each round rewires the
+    edges twice: every node hands its larger neighbours, then its smaller
+    ones, to the smallest node it knows.  Both steps keep the components and
+    never add edges, and the rounds end when every node hangs directly below
+    the smallest one of its component, which takes a number of rounds that
+    grows with the logarithm of the longest chain.  Nodes with very many
+    edges are salted in the joins.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    undirected = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    neighbours = _checkpointed(undirected.withColumnRenamed("a", "node"))
-    # High-degree nodes are found once; the edge list does not change.
-    hubs = _checkpointed(hot_keys(neighbours, "node", hot_key_rows))
-    labels = neighbours.groupBy("node").agg(F.least(F.col("node"), F.min("b")).alias("label"))
-    labels = _checkpointed(labels)
-    for _ in range(MAX_ROUNDS):
-        # Each node hears the labels of its neighbours and keeps the smallest;
-        # its previous label rides along to tell whether anything changed.
-        heard = salted_join(neighbours, labels, "node", "inner", hot=hubs).select(
-            F.col("b").alias("node"), "label", F.lit(None).cast(T.LongType()).alias("old")
-        )
-        merged = (
-            labels.select("node", "label", F.col("label").alias("old"))
-            .unionByName(heard)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        )
-        # Pointer jumping: adopt the label of one's label.  Many nodes share
-        # one label (a large component), so that key is salted.
-        parents = merged.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = salted_join(merged, parents, "label", "left", hot_key_rows).select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label"), "old"
-        )
-        jumped = _checkpointed(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    labels = component_labels(edges, src, dst, hot_key_rows)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return salted_join(labels, sizes, "label", "inner", hot_key_rows).select(
         "node", F.col("label").alias("group_id"), "group_size"
     )
 
 
+def component_labels(edges: DataFrame, src: str, dst: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """(node, label) for every node of an edge list; see ``connected_components``."""
+    ends = edges.select(
+        F.greatest(src, dst).cast(T.LongType()).alias("high"), F.least(src, dst).cast(T.LongType()).alias("low")
+    )
+    # Edges met in one task are merged there first, which leaves at most one
+    # edge per node and task (self-edges keep lone nodes and the roots).
+    current = _checkpointed(ends.mapInArrow(_merge_within_task, "high long, low long").distinct())
+    nodes = current.select(F.col("high").alias("node")).distinct()
+    current = current.where(F.col("high") != F.col("low"))
+    before = None
+    while (state := _edge_digest(current)) != before:
+        before = state
+        # With fewer edges than a hot key has, no key can be hot.
+        join = partial(salted_join, hot_key_rows=hot_key_rows) if state[0] >= hot_key_rows else DataFrame.join
+        current = _checkpointed(_to_smallest_below(_to_smallest_above(current, join), join))
+    return nodes.join(
+        current.select(F.col("high").alias("node"), F.col("low").alias("label")), "node", "left"
+    ).select("node", F.coalesce("label", "node").alias("label"))
+
+
+def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over bounded runs of edges: every node with its smallest known peer."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        above = parent.setdefault(node, node)
+        while above != node:
+            parent[node] = node = parent[above]
+            above = parent[node]
+        return node
+
+    def merged() -> pa.RecordBatch:
+        nodes = list(parent)
+        out = pa.RecordBatch.from_arrays(
+            [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["high", "low"]
+        )
+        parent.clear()
+        return out
+
+    for batch in batches:
+        for high, low in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            a, b = root(high), root(low)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        if len(parent) >= MERGED_NODES:
+            yield merged()
+    if parent:
+        yield merged()
+
+
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free checksum, to tell when nothing moved."""
+    checksum = F.sum(F.xxhash64("high", "low").cast(T.DecimalType(38, 0)))
+    return tuple(edges.agg(F.count(F.lit(1)), checksum).first())
+
+
+def _to_smallest_above(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """Link the larger neighbours of every node to its smallest neighbour or itself."""
+    known = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+        edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    smallest = known.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
+    larger = known.where(F.col("other") > F.col("node"))
+    return (
+        join(larger, smallest, "node", "inner")
+        .select(F.col("other").alias("high"), F.col("smallest").alias("low"))
+        .distinct()
+    )
+
+
+def _to_smallest_below(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    moved = join(edges, smallest, "high", "inner").where(F.col("low") != F.col("smallest"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("smallest").alias("low"))
+        .unionByName(smallest.select("high", F.col("smallest").alias("low")))
+        .distinct()
+    )
+
+
 def ownership_closure(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every (company_id, owner_id) pair where the owner reaches the company
     through one or more ownership edges, with the shortest chain length.
@@ -97,30 +155,31 @@ def ownership_closure(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Dat
     found at depth d - 1 by one edge upwards and keeps only pairs not seen
     before, so each pair is produced at its shortest depth and cycles end.
     """
-    direct = edges.where(F.col("owner_id") != F.col("company_id")).select(
-        "company_id", "owner_id", F.lit(1).alias("depth")
-    )
+    spark = edges.sparkSession
+    pair = ["company_id", "owner_id"]
+    folder = scratch_dir(spark, "ownership-chains")
+    schema = "company_id long, owner_id long, depth int"
     # owner -> its own owners, keyed by the owned company for the next hop.
     upward = edges.select(F.col("company_id").alias("via"), F.col("owner_id").alias("next_owner"))
-    found = _checkpointed(direct)
-    frontier = found
     depth = 1
+    step = edges.where(F.col("owner_id") != F.col("company_id")).select(*pair)
     while True:
-        depth += 1
-        if depth > MAX_ROUNDS:
-            raise RuntimeError("ownership chains did not converge")
-        step = salted_join(
-            frontier.select("company_id", F.col("owner_id").alias("via")), upward, "via", "inner", hot_key_rows
+        # Each depth is written once to its own folder; the pairs found so
+        # far are those folders read together.
+        path = f"{folder}/step-{depth}"
+        step.select(*pair, F.lit(depth).alias("depth")).write.parquet(path)
+        new = spark.read.schema(schema).parquet(path)
+        if new.isEmpty():
+            break
+        found = spark.read.schema(schema).parquet(*[f"{folder}/step-{d}" for d in range(1, depth + 1)])
+        hop = salted_join(
+            new.select("company_id", F.col("owner_id").alias("via")), upward, "via", "inner", hot_key_rows
         )
-        candidates = (
-            step.select("company_id", F.col("next_owner").alias("owner_id"))
+        step = (
+            hop.select("company_id", F.col("next_owner").alias("owner_id"))
             .where(F.col("owner_id") != F.col("company_id"))
             .distinct()
+            .join(found.select(*pair), pair, "left_anti")
         )
-        new = candidates.join(found.select("company_id", "owner_id"), ["company_id", "owner_id"], "left_anti")
-        new = _checkpointed(new.select("company_id", "owner_id", F.lit(depth).alias("depth")))
-        if new.limit(1).count() == 0:
-            break
-        found = _checkpointed(found.unionByName(new))
-        frontier = new
-    return found.select("company_id", "owner_id", F.col("depth").cast(T.IntegerType()).alias("depth"))
+        depth += 1
+    return spark.read.schema(schema).parquet(*[f"{folder}/step-{d}" for d in range(1, depth + 1)])

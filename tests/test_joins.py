@@ -29,7 +29,24 @@ def test_salted_join_equals_plain_join(spark, skewed, how, threshold):
 
 def test_hot_keys_get_salts_in_proportion(spark, skewed):
     fact, _ = skewed
-    salts = {r[0]: r[1] for r in hot_keys(fact, "k", hot_key_rows=5, max_salts=8).collect()}
-    assert salts == {1: 8}
-    salts = {r[0]: r[1] for r in hot_keys(fact, "k", hot_key_rows=2, max_salts=100).collect()}
+    salts = {r[0]: r[1] for r in hot_keys(fact, "k", hot_key_rows=2).collect()}
     assert salts == {1: 30, 2: 1}
+
+
+def test_rows_without_a_key_are_spread(spark):
+    """A dominant missing key must not become one partition of the join."""
+    fact = spark.range(4000).selectExpr("if(id % 10 = 0, id, null) AS k", "id AS v")
+    dim = spark.range(0, 4000, 20).selectExpr("id AS k", "-id AS w")
+    seen = {}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = salted_join(fact, dim, "k", "left")
+        for part, key in joined.selectExpr("spark_partition_id() AS p", "k").collect():
+            if key is None:
+                seen[part] = seen.get(part, 0) + 1
+        assert spark_rows(joined) == spark_rows(fact.join(dim, "k", "left"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(seen.values()) == 3600 and max(seen.values()) < 900

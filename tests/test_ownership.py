@@ -50,3 +50,23 @@ def test_components_and_chains_on_small_graph(spark):
     assert chains == {
         (1, 2): 1, (1, 3): 2, (2, 3): 1, (7, 1): 1, (7, 2): 2, (7, 3): 3, (4, 5): 1, (5, 4): 1,
     }
+
+
+def test_long_chain_is_one_group(spark):
+    """Ids in the order 1, 300, 299, ... 2: the worst order for passing on the smallest id."""
+    order = [1, *range(300, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "owner_id long, company_id long")
+    groups = graph.connected_components(edges).collect()
+    assert len(groups) == 300 and {(r[1], r[2]) for r in groups} == {(1, 300)}
+
+
+def test_deep_chain_lists_every_owner(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)], "owner_id long, company_id long")
+    chains = {(r[0], r[1]): r[2] for r in graph.ownership_closure(edges).collect()}
+    assert chains == {(c, o): c - o for c in range(13) for o in range(c)}
+
+
+def test_owner_id_is_an_integer_quotient(spark):
+    partners = spark.createDataFrame([(1, -5), (2, 8999999999999999999), (3, 12345678000199)], "company_id long, partner_tax_id long")
+    owners = {r[1]: r[0] for r in graph.ownership_edges(partners).collect()}
+    assert owners == {1: 0, 2: 8999999999999, 3: 12345678}
