@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.llm import packing, quality, token_store, warc
+from bizreg.llm import contamination, embeddings, licenses, packing, quality, secrets, token_store, warc
 from bizreg.llm.tokens import vocabulary_path
-from bizreg.session import scratch_dir
+from bizreg.session import scratch_dir, shared_dir
 
 END_ID = 2
 #: One labelled document in so many is kept from training, to measure on.
@@ -56,3 +56,54 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= LEAST_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark."""
+    found = contamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    items = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.withColumn("n_hit", n_covered("spans")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated("n_hit", "n_words").alias("contaminated"),
+    )
+
+
+def n_covered(spans: str) -> Column:
+    """Words within an array of disjoint (start, stop) spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+
+
+def is_contaminated(n_hit: str, n_words: str) -> Column:
+    """Whether benchmark passages make up at least a twentieth of the words."""
+    return (F.col(n_hit) > 0) & (20 * F.col(n_hit) >= F.col(n_words))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licenses.scan_licenses(_table(spark, root, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Possible credentials in the corpus and whether they are taken for real.
+
+    The credential itself is not repeated, only its digest.
+    """
+    _shared(spark)
+    return secrets.scan_secrets(_table(spark, root, "documents")).select(
+        "doc_id", "word_no", "place", F.sha2("candidate", 256).alias("candidate_sha256"),
+        F.length("candidate").alias("n_chars"), "score", "is_secret",
+    )
+
+
+def _shared(spark: SparkSession) -> None:
+    """Make sure that checkpoints have a folder to go to."""
+    shared_dir(spark)
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate vectors: links, component, and the one of each to keep."""
+    _shared(spark)
+    linked = embeddings.link_embeddings(_table(spark, root, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
