@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.llm import contamination, embeddings, licenses, packing, quality, secrets, token_store, warc
+from bizreg.llm import contamination, embeddings, licenses, packing, quality, secrets, substrings, token_store, warc
 from bizreg.llm.tokens import vocabulary_path
 from bizreg.session import scratch_dir, shared_dir
 
@@ -107,3 +107,11 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     _shared(spark)
     linked = embeddings.link_embeddings(_table(spark, root, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    _shared(spark)
+    return substrings.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )

@@ -160,3 +160,14 @@ def _rolling(codes: np.ndarray, size: int) -> np.ndarray:
             return out
         part = mix(part[:-width] * np.uint64(5) + part[width:] * np.uint64(7))
         width *= 2
+
+
+def minimum_of_runs(words: Words, size: int, count: int) -> np.ndarray:
+    """The smallest code among ``count`` consecutive runs of ``size`` words,
+    for every first word that has so many runs behind it."""
+    least, width = _rolling(words.codes, size), 1
+    while 2 * width <= count:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    rest = count - width
+    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
