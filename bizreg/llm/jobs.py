@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.llm import contamination, embeddings, licenses, packing, quality, secrets, substrings, token_store, warc
+from bizreg.llm import contamination, embeddings, licenses, packing, quality, secrets, shingle_join, substrings, token_store, warc
 from bizreg.llm.tokens import vocabulary_path
 from bizreg.session import scratch_dir, shared_dir
 
@@ -115,3 +115,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return substrings.remove_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    _shared(spark)
+    return shingle_join.join_shingles(_table(spark, root, "documents"))
