@@ -41,7 +41,7 @@ TASK_SHINGLES = 1 << 20
 #: Bytes of documents for each block of shingle codes.
 BLOCK_BYTES = 8 << 20
 #: Documents of a region that meet in one task: all, and those not linked yet.
-REGION_BLOCK, OPEN_BLOCK = 4096, 2048
+REGION_BLOCK, OPEN_BLOCK = 1024, 512
 PIVOTS, SMALL_REGION = 8, 64
 
 _FILED = "block long, batch long, codes binary, owners binary, sets binary"
