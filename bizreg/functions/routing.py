@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 
 from bizreg.functions.layouts import LAYOUTS, TOKEN_TO_ENTITY, UNTAGGED
 
-# '_', up to four digits (the tag), '_', a non-digit run (the token), then
-# anything up to a later '.'.  The leftmost place that fits counts.
-TAGGED_NAME = r"_([0-9]{0,4})_([^0-9]+)(.*?)(?=\.)"
 # A delivery file: ends in .csv in any case, directly inside a folder whose
 # name starts with 'CNPJ' (exact case), at any depth.
 DELIVERY_PATH = r"(^|/)CNPJ[^/]*/[^/]+\.[cC][sS][vV]$"
@@ -43,20 +40,54 @@ def is_delivery_file(path: Column | str) -> Column:
     return _col(path).rlike(DELIVERY_PATH)
 
 
+def _tag_and_rest(path: Column | str) -> Column:
+    """The tag of a tagged name and the text after it, else NULL.
+
+    The name is cut at its underscores.  A part between two of them is a tag
+    when it is at most four digits long, possibly empty, and the text behind
+    it starts with a non-digit and has a '.' after that; the first one counts.
+    """
+    parts = F.split(F.upper(file_name(path)), "_")
+    cuts = F.transform(
+        parts,
+        lambda part, i: F.struct(
+            i.alias("at"), part.alias("tag"), F.array_join(F.slice(parts, i + 2, F.size(parts)), "_").alias("rest")
+        ),
+    )
+    digits_only = lambda text: F.translate(text, "0123456789", "") == ""
+    return F.get(
+        F.filter(
+            cuts,
+            lambda c: (c["at"] > 0)
+            & (F.length(c["tag"]) <= 4)
+            & digits_only(c["tag"])
+            & ~digits_only(F.left(c["rest"], F.lit(1)))
+            & F.contains(F.substring(c["rest"], 2, 1_000_000), F.lit(".")),
+        ),
+        F.lit(0),
+    )
+
+
 def is_tagged(path: Column | str) -> Column:
     """True when the upper-cased file name has the tagged form."""
-    return F.upper(file_name(path)).rlike(TAGGED_NAME)
+    return F.coalesce(_tag_and_rest(path).isNotNull(), F.lit(False))
 
 
 def tagged_snapshot(path: Column | str) -> Column:
     """Snapshot tag of a tagged name: its digits, or 'untagged' when empty."""
-    digits = F.regexp_extract(F.upper(file_name(path)), TAGGED_NAME, 1)
+    digits = _tag_and_rest(path)["tag"]
     return F.when(digits == "", F.lit(UNTAGGED)).otherwise(digits)
 
 
 def tagged_token(path: Column | str) -> Column:
-    """Entity token of a tagged name: the non-digit run after the tag."""
-    return F.regexp_extract(F.upper(file_name(path)), TAGGED_NAME, 2)
+    """Entity token of a tagged name: the text after the tag up to its first
+    digit, or up to the last '.' when none follows that digit."""
+    rest = _tag_and_rest(path)["rest"]
+    digits = F.translate(rest, "123456789", "000000000")
+    letters = F.substring_index(digits, "0", 1)
+    behind = F.length(F.substring_index(letters, ".", -1)) + 1
+    dot_follows = F.contains(F.substr(digits, F.length(letters) + 1), F.lit("."))
+    return F.when(dot_follows, letters).otherwise(F.left(letters, F.length(letters) - behind))
 
 
 def fallback_token(path: Column | str) -> Column:

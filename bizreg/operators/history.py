@@ -175,12 +175,14 @@ def changed_companies(
     keep = F.col("snapshot").isin(before, after)
     tax = tax_regime.where(keep).select(
         *[coerce_company_id("company_id").alias("company_id") if c == "company_id" else F.col(c) for c in TAX_REGIME_COLUMNS],
+        # Two spellings of one id are two rows of the build.
+        F.col("company_id").alias("delivered_id"),
         "snapshot",
     )
     parts = [
         _presence(establishments.where(keep).select(*ESTABLISHMENT_COLUMNS, "snapshot"), ["company_id"], ESTABLISHMENT_COLUMNS, before, after),
         _presence(companies.where(keep).select(*COMPANY_COLUMNS, "snapshot"), ["company_id"], COMPANY_COLUMNS, before, after),
-        _presence(tax, ["company_id"], TAX_REGIME_COLUMNS, before, after),
+        _presence(tax, ["company_id"], [*TAX_REGIME_COLUMNS, "delivered_id"], before, after),
     ]
     differs = (F.col("n_both") != F.col("n_before")) | (F.col("n_both") != F.col("n_after"))
     return (

@@ -22,8 +22,8 @@ from bizreg.functions.columns import valid_yyyymmdd
 from bizreg.functions.layouts import BUILD_INPUTS, LAYOUTS
 from bizreg.operators.ledger import ledger_contains
 from bizreg.plans.publishing import DEFAULT_DATABASE, build_and_publish
-from bizreg.session import run_concurrently
-from bizreg.sinks.lake import read_lake_dataset, reload_snapshot
+from bizreg.session import path_exists, run_concurrently
+from bizreg.sinks.lake import append_snapshot, read_lake_dataset, reload_snapshot
 from bizreg.sources import landing
 from bizreg.sources.tables import RegistryTables
 
@@ -138,45 +138,57 @@ def delivery_losses(spark: SparkSession, landing_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def convert_delivery(spark: SparkSession, landing_root: str, lake_root: str) -> DataFrame:
+def convert_delivery(spark: SparkSession, landing_root: str, lake_root: str, reload: bool = False) -> DataFrame:
     """Convert a landed delivery into per-entity Parquet datasets.
 
     Files are discovered and routed first; unroutable files are reported
     (logged and listed in the result) before anything is written, and are
-    never written.  Each entity is one scan over all its files, written to
-    ``<lake_root>/<entity>`` partitioned by snapshot; the snapshots present
-    are replaced, every other snapshot stays untouched, so re-running a
-    conversion gives the same datasets.  Input files are never moved or
-    deleted.  Returns one row per (snapshot, entity) with files, rows written
-    and corrupt rows, as read back from the lake.
+    never written.  Each entity is one scan over its files that the lake does
+    not hold yet (same path and landing time), added to
+    ``<lake_root>/<entity>`` partitioned by snapshot.  Running a conversion
+    again adds nothing, and a later delivery leaves earlier rows in place.
+    With ``reload`` the snapshots present are replaced by this delivery
+    instead.  Input files are never moved or deleted.  Returns one row per
+    (snapshot, entity) of this delivery with its files, rows and corrupt rows,
+    as read back from the lake.
     """
-    routed_rows = landing.manifest(landing.list_files(spark, landing_root)).collect()
+    listing = landing.list_files(spark, landing_root)
+    landed = {r["path"]: r["landed_at"] for r in listing.collect()}
+    routed_rows = landing.manifest(listing).collect()
     if not routed_rows:
         raise ValueError(f"no delivery file below {landing_root}")
     unroutable = sorted(r["source_file"] for r in routed_rows if r["entity"] is None)
     if unroutable:
         log.warning("files without a layout, not converted: %s", ", ".join(unroutable))
     routed = spark.createDataFrame(
-        [(r["source_file"], r["snapshot"], r["entity"]) for r in routed_rows],
-        "source_file string, snapshot string, entity string",
+        [(r["source_file"], r["snapshot"], r["entity"], landed[r["source_file"]]) for r in routed_rows],
+        "source_file string, snapshot string, entity string, landed_at timestamp",
     )
     files_by_entity: dict[str, list[str]] = {}
     for r in routed_rows:
         if r["entity"] is not None:
             files_by_entity.setdefault(r["entity"], []).append(r["source_file"])
+
     def convert(entity: str, files: list[str]):
+        path = f"{lake_root.rstrip('/')}/{entity}"
+        if not reload and path_exists(spark, path):
+            held = read_lake_dataset(spark, path, entity).select("source_file", "landed_at").distinct()
+            new = routed.where(F.col("entity") == entity).join(held, ["source_file", "landed_at"], "left_anti")
+            files = [r["source_file"] for r in new.select("source_file").collect()]
+        if not files:
+            return lambda: None
         rows = landing.entity_rows(spark, landing_root, sorted(files), entity).withColumn(
             "snapshot", routing.route_snapshot("source_file")
         )
-        return lambda: reload_snapshot(rows, f"{lake_root.rstrip('/')}/{entity}")
+        return lambda: (reload_snapshot if reload else append_snapshot)(rows, path)
 
     # Entities are independent: their scans and writes run side by side.
     run_concurrently({entity: convert(entity, files) for entity, files in files_by_entity.items()})
     written = []
     for entity in sorted(files_by_entity):
         path = f"{lake_root.rstrip('/')}/{entity}"
-        snapshots = sorted({r["snapshot"] for r in routed_rows if r["entity"] == entity})
-        stored = read_lake_dataset(spark, path, entity).where(F.col("snapshot").isin(snapshots))
+        own = F.broadcast(routed.where(F.col("entity") == entity).select("source_file", "landed_at"))
+        stored = read_lake_dataset(spark, path, entity).join(own, ["source_file", "landed_at"], "left_semi")
         written.append(
             stored.groupBy("snapshot")
             .agg(F.count(F.lit(1)).alias("rows"), F.count("corrupt_line").alias("corrupt_rows"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizreg.functions.columns import coerce_company_id
 from bizreg.functions.layouts import CURRENT_SNAPSHOT, PREVIOUS_SNAPSHOT
 from bizreg.operators import enrich, history
 from bizreg.plans.build import build_inputs
@@ -112,11 +113,14 @@ def registry_wide_incremental(
     changed = history.changed_companies(
         tables.read("establishments"), tables.read("companies"), tables.read("tax_regime"), before, after
     )
+    # The list restricts three inputs and the stored table; it is made once.
+    changed = spark.read.parquet(write_version(changed, f"{base}-changed"))
     fresh_inputs = build_inputs(tables, after)
     fresh_inputs = enrich.BuildInputs(
         establishments=enrich.salted_join(fresh_inputs.establishments, changed, "company_id", "left_semi"),
-        companies=fresh_inputs.companies,
-        tax_regime=fresh_inputs.tax_regime,
+        companies=fresh_inputs.companies.join(changed, "company_id", "left_semi"),
+        tax_regime=fresh_inputs.tax_regime.withColumn("_id", coerce_company_id("company_id"))
+        .join(changed.withColumnRenamed("company_id", "_id"), "_id", "left_semi").drop("_id"),
         municipalities=fresh_inputs.municipalities,
         activities=fresh_inputs.activities,
         legal_natures=fresh_inputs.legal_natures,

@@ -51,6 +51,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset folder exists (an entity with no file yet has none)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def run_concurrently(jobs: dict[str, Callable[[], T]], max_workers: int = 4) -> dict[str, T]:
     """Run independent Spark actions from several driver threads.
 

@@ -2,10 +2,10 @@
 its typed rows.
 
 A delivery is a folder tree of headerless, ';'-separated, Windows-1252 CSV
-shards.  The file manifest is a DataFrame built from a ``binaryFile`` listing
-that never reads file contents.  Rows are read in two steps inside one scan:
-Spark's CSV reader returns each line as raw text (decoding the charset and
-splitting lines in parallel across file splits), and ``from_csv`` splits that
+shards.  The file manifest is a DataFrame built from a folder listing that
+never reads file contents.  Rows are read in two steps inside one scan:
+Spark's text reader returns the bytes of each line (splitting lines in parallel
+across file splits), which are decoded, and ``from_csv`` splits that
 text into the entity's fields, every field as text.  Typing then follows the
 feed's rules exactly, with Spark expressions:
 
@@ -31,20 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizreg.functions import routing
-from bizreg.functions.charset import READ_ENCODING, latin1_to_cp1252
+from bizreg.functions.charset import decode_cp1252
 from bizreg.functions.layouts import LAYOUTS, TOKEN_TO_ENTITY
 
 CORRUPT_RECORD = "_corrupt_record"
 
-# Reading whole lines: no quoting, and a separator that never occurs in text.
-LINE_OPTIONS = {
-    "sep": "\u0001",
-    "quote": "",
-    "encoding": READ_ENCODING,
-    "header": "false",
-    "multiLine": "false",
-}
-
 # The feed's field syntax: ';'-separated, double-quoted fields, a doubled
 # quote inside quotes is one quote, and a backslash is an ordinary character.
 FIELD_OPTIONS = {
@@ -72,9 +63,23 @@ def relative_path(path: Column, root: str) -> Column:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` as a path relative to it (contents not read)."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return listing.select(relative_path(F.col("path"), root).alias("path"))
+    """Every file below ``root``: its path relative to it, and when it landed.
+
+    Spark skips files whose names start with '_' or '.'.  A delivery file of
+    such a name would be lost, so it is an error.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    base = store.getFileStatus(folder).getPath().toUri().getPath().rstrip("/") + "/"
+    files, found = [], store.listFiles(folder, True)
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toUri().getPath().removeprefix(base), status.getModificationTime()))
+    listing = spark.createDataFrame(files, "path string, landed_ms long")
+    hidden = listing.where(routing.is_delivery_file("path") & routing.file_name("path").rlike("^[_.]")).collect()
+    if hidden:
+        raise ValueError("delivery files Spark does not read, rename them: " + ", ".join(sorted(r["path"] for r in hidden)))
+    return listing.select("path", F.timestamp_millis("landed_ms").alias("landed_at"))
 
 
 def discovered(paths: DataFrame, path_column: str = "path") -> DataFrame:
@@ -118,8 +123,7 @@ def read_lines(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
     """Decoded lines of the given files (paths relative to ``root``), with the
     file each came from.  Empty lines are skipped."""
     full = [f"{root.rstrip('/')}/{f}" for f in files]
-    raw = spark.read.schema("line string").options(**LINE_OPTIONS).csv(full)
-    return with_file_columns(raw, root)
+    return with_file_columns(spark.read.text(full), root)
 
 
 def scanned_file_path() -> Column:
@@ -132,9 +136,10 @@ def scanned_file_path() -> Column:
 
 
 def with_file_columns(raw_lines: DataFrame, root: str) -> DataFrame:
-    """Decode raw lines and add the source file and the time it landed."""
-    return raw_lines.select(
-        latin1_to_cp1252("line").alias("line"),
+    """Decode the raw lines of a text scan, drop empty ones, and add the
+    source file and the time it landed.  Lines of blanks stay."""
+    return raw_lines.where(F.length("value") > 0).select(
+        decode_cp1252(F.col("value").cast("binary")).alias("line"),
         relative_path(scanned_file_path(), root).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )

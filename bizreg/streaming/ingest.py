@@ -20,31 +20,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bizreg.functions import routing
 from bizreg.functions.layouts import LAYOUTS
+from bizreg.session import path_exists
 from bizreg.sinks.lake import lake_schema
 from bizreg.sources import landing
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a dataset folder exists (an entity with no file yet has none)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-# Files older than this, relative to the newest file seen, are still loaded.
-MAX_FILE_AGE = "3650d"
+# Spark ignores files older than this, relative to the newest file seen; a
+# span that reaches back before any file system makes it load them all.
+MAX_FILE_AGE = "100000d"
 
 
 def entity_stream(spark: SparkSession, landing_root: str, entity: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed rows of one entity's files as they land, with their snapshot."""
     reader = (
-        spark.readStream.schema("line string")
-        .options(**landing.LINE_OPTIONS)
-        .option("recursiveFileLookup", "true")
+        spark.readStream.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", landing.token_glob(entity))
         .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = landing.with_file_columns(reader.csv(landing_root), landing_root)
+    lines = landing.with_file_columns(reader.text(landing_root), landing_root)
     mine = lines.where(
         routing.is_delivery_file("source_file")
         & (routing.token_entity(routing.route_token("source_file")) == F.lit(entity))
@@ -122,7 +116,7 @@ def ingested_counts(spark: SparkSession, lake_root: str, entities: tuple[str, ..
     """Rows and corrupt rows per (snapshot, entity) in the ingested datasets."""
     parts = []
     for entity in entities:
-        if not _exists(spark, f"{lake_root.rstrip('/')}/{entity}"):
+        if not path_exists(spark, f"{lake_root.rstrip('/')}/{entity}"):
             continue
         stored = read_ingested(spark, lake_root, entity)
         parts.append(
