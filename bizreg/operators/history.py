@@ -163,6 +163,32 @@ def mei_transitions(tax_regime: DataFrame, before: str, after: str) -> DataFrame
     return per_company.select("company_id", change.alias("change")).where(F.col("change").isNotNull())
 
 
+def simples_exclusions(tax_regime: DataFrame, before: str, after: str) -> DataFrame:
+    """Companies enrolled in Simples in ``before`` and delivered, but no longer
+    enrolled, in ``after``, with the latest valid end date delivered there.
+
+    A company is enrolled in a snapshot when some row of it there has the flag
+    'S' (trimmed, upper case).
+    """
+    end = F.when(F.col("simples_end_date").rlike("^[0-9]{8}$"), F.col("simples_end_date").try_cast("int"))
+    rows = tax_regime.where(F.col("snapshot").isin(before, after)).select(
+        coerce_company_id("company_id").alias("company_id"),
+        "snapshot",
+        F.coalesce(F.upper(strip_whitespace("simples_flag")) == "S", F.lit(False)).alias("enrolled"),
+        F.when(valid_yyyymmdd(end), end).alias("end"),
+    ).where(F.col("company_id").isNotNull())
+    return (
+        rows.groupBy("company_id")
+        .agg(
+            F.max(F.when(F.col("snapshot") == before, F.col("enrolled"))).alias("enrolled_before"),
+            F.max(F.when(F.col("snapshot") == after, F.col("enrolled"))).alias("enrolled_after"),
+            F.max(F.when(F.col("snapshot") == after, F.col("end"))).alias("ended_on"),
+        )
+        .where(F.col("enrolled_before") & ~F.col("enrolled_after"))
+        .select("company_id", "ended_on")
+    )
+
+
 def changed_companies(
     establishments: DataFrame, companies: DataFrame, tax_regime: DataFrame, before: str, after: str
 ) -> DataFrame:

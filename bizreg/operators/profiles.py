@@ -215,3 +215,24 @@ def phone_normalization(establishments: DataFrame) -> DataFrame:
             F.concat(F.lit("+55"), area.cast(T.StringType()), phone.cast(T.StringType())),
         ),
     )
+
+
+def openings_by_company_size(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Establishments opened per month and size class of their company.
+
+    An opening is a distinct (company_id, branch_no, start_date).  A company
+    delivered with two sizes counts under both; one that is not delivered has
+    the size NULL, and an invalid start date the month NULL.
+    """
+    per_company = (
+        _keyed(establishments).select("company_id", "branch_no", "start_date").distinct()
+        .groupBy("company_id", yyyymm_of("start_date").alias("month")).agg(F.count(F.lit(1)).alias("openings"))
+    )
+    sizes = companies.select("company_id", "size_code").distinct()
+    names = F.create_map(*[F.lit(x) for pair in COMPANY_SIZES for x in pair])
+    return (
+        per_company.join(sizes, "company_id", "left")
+        .groupBy("month", F.col("size_code").cast("smallint").alias("size_code"))
+        .agg(F.sum("openings").alias("openings"))
+        .select("month", "size_code", names[F.col("size_code").cast("int")].alias("size_name"), "openings")
+    )

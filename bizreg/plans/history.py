@@ -61,6 +61,13 @@ def mei_transitions(
     return history.mei_transitions(_tables(spark, root).read("tax_regime"), before, after)
 
 
+def simples_exclusions(
+    spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
+) -> DataFrame:
+    """Companies whose Simples option ended between snapshots."""
+    return history.simples_exclusions(_tables(spark, root).read("tax_regime"), before, after)
+
+
 def simples_members_on_date(
     spark: SparkSession, root: str, on_date: int = 20240131, snapshot: str = CURRENT_SNAPSHOT
 ) -> DataFrame:

@@ -104,5 +104,17 @@ p AS (SELECT company_id, bool_or(mei) FILTER (WHERE snapshot = '2401') AS b, boo
 SELECT company_id, CASE WHEN a AND NOT b THEN 'entered' ELSE 'left' END AS change FROM p WHERE a <> b
 """
 
+SIMPLES_EXCLUSIONS_SQL = """
+WITH r AS (SELECT CASE WHEN regexp_full_match(trim(company_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(company_id) AS BIGINT) END AS company_id,
+                  snapshot, coalesce(upper(regexp_replace(simples_flag, '^\\s+|\\s+$', '', 'g')) = 'S', false) AS enrolled,
+                  CASE WHEN regexp_full_match(simples_end_date, '[0-9]{8}') AND try_strptime(simples_end_date, '%Y%m%d') IS NOT NULL
+                       THEN simples_end_date::INT END AS ended
+           FROM tax_regime WHERE snapshot IN ('2401', '2402')),
+p AS (SELECT company_id, bool_or(enrolled) FILTER (WHERE snapshot = '2401') AS b, bool_or(enrolled) FILTER (WHERE snapshot = '2402') AS a,
+             max(ended) FILTER (WHERE snapshot = '2402') AS ended_on
+      FROM r WHERE company_id IS NOT NULL GROUP BY company_id)
+SELECT company_id, ended_on FROM p WHERE b AND NOT a
+"""
+
 ESTABLISHMENT_MOVES_SQL = _changes("establishments", ["company_id", "branch_no"], ["municipality_code", "postal_code"])
 COMPANY_PROFILE_CHANGES_SQL = _changes("companies", ["company_id"], ["size_code", "legal_nature_code", "share_capital"])

@@ -123,6 +123,14 @@ def openings_by_month(spark: SparkSession, root: str, snapshot: str = CURRENT_SN
     return profiles.openings_by_month(_tables(spark, root).snapshot("establishments", snapshot))
 
 
+def branch_openings_by_company_size(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Establishment openings per month and company size class."""
+    tables = _tables(spark, root)
+    return profiles.openings_by_company_size(
+        tables.snapshot("establishments", snapshot), tables.snapshot("companies", snapshot)
+    )
+
+
 def closures_by_month(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
     """Establishment closures per month of the snapshot."""
     return profiles.closures_by_month(_tables(spark, root).snapshot("establishments", snapshot))

@@ -206,3 +206,15 @@ SOURCE_PARQUET_VIEWS_SQL = " UNION ALL ".join(
         ("status_reasons", 2),
     )
 )
+
+BRANCH_OPENINGS_BY_COMPANY_SIZE_SQL = """
+WITH o AS (SELECT DISTINCT company_id, branch_no, start_date FROM establishments
+           WHERE snapshot = '2402' AND company_id IS NOT NULL AND branch_no IS NOT NULL),
+s AS (SELECT DISTINCT company_id, size_code FROM companies WHERE snapshot = '2402')
+SELECT CASE WHEN length(start_date::VARCHAR) = 8 AND try_strptime(start_date::VARCHAR, '%Y%m%d') IS NOT NULL
+            THEN (start_date // 100)::INT END AS month,
+       size_code, CASE size_code WHEN 0 THEN 'NÃO INFORMADO' WHEN 1 THEN 'MICRO EMPRESA'
+                                 WHEN 3 THEN 'EMPRESA DE PEQUENO PORTE' WHEN 5 THEN 'DEMAIS' END AS size_name,
+       count(*) AS openings
+FROM o LEFT JOIN s USING (company_id) GROUP BY ALL
+"""
