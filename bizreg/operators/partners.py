@@ -18,6 +18,9 @@ from bizreg.functions.columns import strip_whitespace
 from bizreg.functions.layouts import RANKING_SIZE
 from bizreg.operators.enrich import salted_join
 
+#: Kinds of partners that are not companies: persons and foreign partners.
+INDIVIDUAL_KINDS = (2, 3)
+
 
 def partner_key() -> Column:
     """Tax id as text when present, else the trimmed, upper-cased name."""
@@ -137,3 +140,24 @@ def approx_distinct_partners_by_state(
     return joined.groupBy("state").agg(
         F.approx_count_distinct("partner_key", relative_error).cast("double").alias("approx_partners")
     )
+
+
+def individuals(partners: DataFrame) -> DataFrame:
+    """Distinct (company_id, person_name) of persons and foreign partners."""
+    name = F.upper(F.trim("partner_name"))
+    return (
+        partners.where(F.col("company_id").isNotNull() & F.col("partner_kind").isin(*INDIVIDUAL_KINDS))
+        .select("company_id", name.alias("person_name")).where("person_name != ''").distinct()
+    )
+
+
+def beneficial_owners(people: DataFrame, chains: DataFrame) -> DataFrame:
+    """Individuals of each company itself (depth 0) or of its owners, each at
+    the smallest depth.  An owner of very many companies is salted."""
+    through_owners = salted_join(
+        chains, people.withColumnRenamed("company_id", "owner_id"), "owner_id", "inner"
+    ).select("company_id", "person_name", "depth")
+    return (
+        people.withColumn("depth", F.lit(0)).unionByName(through_owners)
+        .groupBy("company_id", "person_name").agg(F.min("depth").alias("depth"))
+    )

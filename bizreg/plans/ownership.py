@@ -28,6 +28,12 @@ def ownership_chains(spark: SparkSession, root: str, snapshot: str = CURRENT_SNA
     return graph.ownership_closure(edges)
 
 
+def ultimate_beneficial_owners(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Persons and foreign partners of every company and of all its owners."""
+    rows = _tables(spark, root).snapshot("partners", snapshot)
+    return partners.beneficial_owners(partners.individuals(rows), graph.ownership_closure(graph.ownership_edges(rows)))
+
+
 def partner_portfolio(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
     """The 50 partners present in the most companies."""
     published = conform.clean_partners(_tables(spark, root).snapshot("partners", snapshot))

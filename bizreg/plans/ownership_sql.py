@@ -31,6 +31,17 @@ SELECT company_id, owner_id, CAST(min(depth) AS INTEGER) AS depth FROM walk
 WHERE owner_id <> company_id GROUP BY company_id, owner_id
 """
 
+ULTIMATE_BENEFICIAL_OWNERS_SQL = f"""
+WITH chains AS ({OWNERSHIP_CHAINS_SQL}),
+people AS (SELECT DISTINCT company_id, upper(trim(partner_name)) AS person_name FROM partners
+           WHERE snapshot = '2402' AND company_id IS NOT NULL AND partner_kind IN (2, 3) AND trim(partner_name) <> '')
+SELECT company_id, person_name, min(depth) AS depth FROM (
+  SELECT company_id, person_name, 0 AS depth FROM people
+  UNION ALL
+  SELECT c.company_id, p.person_name, c.depth FROM chains c JOIN people p ON p.company_id = c.owner_id)
+GROUP BY company_id, person_name
+"""
+
 _PUBLISHED = """
 SELECT DISTINCT company_id, partner_name, partner_tax_id, qualification_code FROM partners WHERE snapshot = '2402'
 """
