@@ -26,6 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizreg.llm.sizing import MOST_TASKS
 from bizreg.operators.enrich import salted_join
 
 FILE_BYTES = 256 << 20
@@ -46,8 +47,8 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _with_shard(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add ``shard``, a number that rises with ``page_id``.
+def _with_shard(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Add ``shard``, a number that rises with ``page_id``; also tell how many there are.
 
     The ids' span is cut into at most ``RANGES`` equal ranges; the driver sees
     only the bytes of each.
@@ -61,7 +62,7 @@ def _with_shard(pages: DataFrame, shard_bytes: int) -> DataFrame:
         shards.append((row["_range"], total // shard_bytes))
         total += row["n"]
     dealt = pages.sparkSession.createDataFrame(shards, "_range long, shard long")
-    return pages.withColumn("_range", within).join(F.broadcast(dealt), "_range").drop("_range")
+    return pages.withColumn("_range", within).join(F.broadcast(dealt), "_range").drop("_range"), total // shard_bytes + 1
 
 
 def write_warc(
@@ -86,7 +87,7 @@ def write_warc(
     revisits = salted_join(digests, repeated, "digest", "inner").where("page_id > refers_to")
 
     # A revisit's reference travels to the page's shard ahead of the page.
-    shared = _with_shard(rows, shard_bytes)
+    shared, shards = _with_shard(rows, shard_bytes)
     places = shared.select("page_id", "shard")
     references = revisits.join(places, "page_id").select(
         "shard", "page_id", F.lit(0).alias("kind"), F.lit("").alias("url"), F.lit(b"").alias("payload"), "refers_to"
@@ -94,7 +95,7 @@ def write_warc(
     records = references.unionByName(
         shared.select("shard", "page_id", F.lit(1).alias("kind"), "url", "payload", F.lit(None).cast("long").alias("refers_to"))
     )
-    ordered = records.repartition("shard").sortWithinPartitions("shard", "page_id", "kind")
+    ordered = records.repartition(min(MOST_TASKS, shards), "shard").sortWithinPartitions("shard", "page_id", "kind")
     written = ordered.mapInArrow(_writer(folder, file_bytes, date), _MANIFEST)
     written.write.json(f"{folder}/manifest")
 
@@ -192,7 +193,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield _batch(rows)
 
-    return files.repartition("file").mapInArrow(records, _RECORD)
+    # A stated number keeps Spark from putting the short list of names into one task.
+    return files.repartition(min(MOST_TASKS, max(1, files.count()))).mapInArrow(records, _RECORD)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
