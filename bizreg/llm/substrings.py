@@ -7,7 +7,9 @@ many words, and every window is filed under its anchor, the smallest code among
 the short word runs within it.  Equal windows have equal anchors, so the
 reference is indexed in blocks of anchors, each document is factored against
 the blocks that its own anchors name, and a window across the boundary of two
-factors is looked up like any other.
+factors is looked up like any other.  A short phrase that very many documents
+hold is the anchor of as many different windows, so windows of common anchors are
+filed under their own code: equal ones still meet, and the others spread out.
 
 1. Anchors that only one document has are set aside (most of them).
 2. Windows of the other anchors are compared within each task, then the first
@@ -37,6 +39,9 @@ _PART = "block int, doc_id long, start long, stop long, codes binary"
 _PART_FIELDS = pa.schema([("block", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("codes", pa.binary())])
 #: Blocks of anchors; several make one group when there is little to compare.
 BLOCKS = 1 << 16
+#: Places of an anchor from which on its windows are filed one by one.  With up
+#: to 43 windows each, fewer fill a small part of a block.
+COMMON_ANCHOR = 1 << 12
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +98,11 @@ def _parts(doc_ids: np.ndarray, starts: np.ndarray, blocks: np.ndarray, codes: n
         [*map(pa.array, columns), pa.array(packed, pa.binary()) if packed else pa.nulls(len(begins), pa.binary())], schema=_PART_FIELDS)
 
 
+def _among(anchors: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Which anchors any of the lists holds."""
+    return np.isin(anchors, lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+
+
 def _compare_in_task(window: int):
     """Windows of shared anchors: stretches already known to repeat, and the
     first of each kind to be compared with other tasks'."""
@@ -107,19 +117,17 @@ def _compare_in_task(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            doc_ids, shared = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
+            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
             for words in word_blocks(batch.column(1)):
                 codes, at, anchors = _windows(words, window)
                 if not len(at):
                     continue
                 text = np.searchsorted(words.starts, at, side="right") - 1
-                lists = shared.slice(words.first, len(words.counts))
-                wanted = np.unique(lists.flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
-                wanted.sort()
-                place = np.minimum(np.searchsorted(wanted, anchors), len(wanted) - 1)
-                kept = wanted[place] == anchors
-                text, at = text[kept], at[kept]
-                held.append((doc_ids[words.first + text], at - words.starts[text], (anchors[kept] % np.uint64(BLOCKS)).astype(np.int64), codes[kept]))
+                shared, common = (batch.column(c).slice(words.first, len(words.counts)) for c in (2, 3))
+                kept = _among(anchors, shared)
+                text, at, anchors, codes = text[kept], at[kept], anchors[kept], codes[kept]
+                filed = np.where(_among(anchors, common), codes, anchors) % np.uint64(BLOCKS)
+                held.append((doc_ids[words.first + text], at - words.starts[text], filed.astype(np.int64), codes))
                 size += len(at)
                 if size >= TASK_WINDOWS:
                     yield from compare(held)
@@ -146,6 +154,21 @@ def _compare_in_block(window: int):
     return compare
 
 
+def _filed_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Stretches of windows whose anchors several documents have: known to
+    repeat, or with codes and the block in which to compare them."""
+    anchors = texts.mapInArrow(_anchors(window), "doc_id long, anchor long").checkpoint()
+    shared = anchors.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")
+    ).where("first < last").checkpoint()
+    hot = shared.where(F.col("n") >= HOT_KEY_ROWS).orderBy(F.desc("n")).limit(10_000).select(
+        "anchor", F.ceil(F.col("n") / HOT_KEY_ROWS).cast("long").alias("_salts"))
+    named = shared.select("anchor", (F.col("n") >= COMMON_ANCHOR).alias("common"))
+    wanted = salted_join(anchors, named, "anchor", "inner", hot=hot).groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("common"))
+    return texts.join(wanted, "doc_id").select("doc_id", "text", "anchors", "common").mapInArrow(_compare_in_task(window), _PART)
+
+
 def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, start, stop): word ranges, possibly overlapping, that repeat a
     document with a smaller id for at least ``window`` words.
@@ -154,15 +177,7 @@ def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     with equal ``doc_id`` don't repeat each other; null texts have no words.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    anchors = texts.mapInArrow(_anchors(window), "doc_id long, anchor long").checkpoint()
-    shared = anchors.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")
-    ).where("first < last").checkpoint()
-    hot = shared.where(F.col("n") >= HOT_KEY_ROWS).orderBy(F.desc("n")).limit(10_000).select(
-        "anchor", F.ceil(F.col("n") / HOT_KEY_ROWS).cast("long").alias("_salts"))
-    wanted = salted_join(anchors, shared.select("anchor"), "anchor", "inner", hot=hot).groupBy("doc_id").agg(
-        F.collect_set("anchor").alias("anchors"))
-    parts = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(_compare_in_task(window), _PART).checkpoint()
+    parts = _filed_windows(texts, window).checkpoint()
     asked = parts.where("codes is not null")
     windows = asked.agg(F.sum(F.length("codes")) / 8).first()[0] or 0
     groups = min(BLOCKS, max(64, int(windows // BLOCK_WINDOWS)))
