@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.llm import contamination, embeddings, licenses, packing, quality, secrets, shingle_join, substrings, token_store, warc
+from bizreg.llm import contamination, embeddings, licenses, packing, quality, secrets, shingle_join, substrings, token_store, warc, whitening
 from bizreg.llm.tokens import vocabulary_path
 from bizreg.session import scratch_dir, shared_dir
 
@@ -109,6 +109,11 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the eight components that vary most, in standard deviations."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     _shared(spark)
