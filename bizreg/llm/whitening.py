@@ -27,6 +27,8 @@ STEPS = 1024
 GREATEST = float(1 << 30)
 #: Points on the upper half of the contour.
 CONTOUR_POINTS = 8
+#: Projections after which an interval is halved.
+ROUNDS = 12
 #: Eigenvalues below this share of their sum are rounding, not variance.
 LEAST_SHARE = 1e-12
 
@@ -51,9 +53,9 @@ def eigenvalues_above(matrix: np.ndarray, bound: float) -> int:
     return positive
 
 
-def _interval(matrix: np.ndarray, count: int, least: float) -> tuple[float, float, int]:
-    """An interval with the ``count`` largest eigenvalues and few others, and how
-    many it holds.  Nearly equal eigenvalues are not parted."""
+def _interval(matrix: np.ndarray, count: int, least: float) -> tuple[float, float]:
+    """An interval with the ``count`` largest eigenvalues and few others.  Nearly
+    equal eigenvalues are not parted."""
     low, high = least, float(np.abs(matrix).sum(axis=1).max()) * 1.01
     top, inside = high, eigenvalues_above(matrix, least)
     while inside > count + 4 and high - low > top / 1000:
@@ -63,7 +65,7 @@ def _interval(matrix: np.ndarray, count: int, least: float) -> tuple[float, floa
             low, inside = middle, found
         else:
             high = middle
-    return low, top, inside
+    return low, top
 
 
 def _projected(matrix: np.ndarray, vectors: np.ndarray, low: float, high: float) -> np.ndarray:
@@ -78,6 +80,30 @@ def _projected(matrix: np.ndarray, vectors: np.ndarray, low: float, high: float)
     return out
 
 
+def _vectors_between(matrix: np.ndarray, low: float, high: float) -> np.ndarray:
+    """The eigenvectors to all eigenvalues above ``low`` and up to ``high``.
+
+    An interval that doesn't settle soon, because others lie close to its edge,
+    is solved in two parts.
+    """
+    inside = eigenvalues_above(matrix, low) - eigenvalues_above(matrix, high)
+    if not inside:
+        return np.zeros((len(matrix), 0))
+    vectors = np.random.default_rng(11).standard_normal((len(matrix), min(len(matrix), inside + 8)))
+    for _ in range(ROUNDS):
+        basis = np.linalg.qr(_projected(matrix, vectors, low, high))[0]
+        values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
+        vectors = basis @ turned
+        found = np.flatnonzero((values > low) & (values <= high))
+        missed = matrix @ vectors[:, found] - vectors[:, found] * values[found]
+        if len(found) == inside and np.abs(missed).max() <= 1e-12 * np.abs(matrix).sum(axis=1).max():
+            return vectors[:, found]
+    if high - low < 1e-12 * high:
+        raise ArithmeticError(f"found {len(found)} of {inside} eigenvalues between {low} and {high}")
+    middle = low + 0.47 * (high - low)
+    return np.hstack([_vectors_between(matrix, low, middle), _vectors_between(matrix, middle, high)])
+
+
 def leading_components(matrix: np.ndarray, count: int = COMPONENTS) -> tuple[np.ndarray, np.ndarray]:
     """The largest eigenvalues of a covariance, falling, and their unit vectors
     in columns, each with its largest entry positive.
@@ -88,21 +114,10 @@ def leading_components(matrix: np.ndarray, count: int = COMPONENTS) -> tuple[np.
     count = min(count, eigenvalues_above(matrix, least)) if least > 0 else 0
     if not count:
         return np.zeros(0), np.zeros((len(matrix), 0))
-    low, high, inside = _interval(matrix, count, least)
-    rng = np.random.default_rng(11)
-    width = min(len(matrix), inside + 8)
-    vectors = rng.standard_normal((len(matrix), width))
-    for _ in range(60):
-        basis = np.linalg.qr(_projected(matrix, vectors, low, high))[0]
-        values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
-        vectors = basis @ turned
-        found = np.flatnonzero(values > low)[::-1]
-        missed = np.linalg.norm(matrix @ vectors[:, found] - vectors[:, found] * values[found], axis=0)
-        if len(found) == inside and missed.max() <= 1e-13 * high * len(matrix):
-            found = found[:count]
-            signs = np.sign(vectors[np.abs(vectors[:, found]).argmax(axis=0), found])
-            return values[found], vectors[:, found] * signs
-    raise ArithmeticError(f"found {len(found)} of {inside} eigenvalues between {low} and {high}")
+    basis = np.linalg.qr(_vectors_between(matrix, *_interval(matrix, count, least)))[0]
+    values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
+    vectors = (basis @ turned)[:, ::-1][:, :count]
+    return values[::-1][:count], vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
 
 
 def _fixed_point(column: pa.Array, width: int) -> np.ndarray:

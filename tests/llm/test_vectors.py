@@ -27,6 +27,16 @@ def test_leading_components_equal_a_dense_solver():
         assert np.allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-10)
 
 
+def test_one_great_variance_above_many_close_ones():
+    rng = np.random.default_rng(5)
+    turn = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    spread = np.sort(np.append(15_000 + 1_000 * rng.random(63), 230_000))[::-1]
+    matrix = turn * spread @ turn.T
+    values, vectors = whitening.leading_components((matrix + matrix.T) / 2)
+    assert np.allclose(values, spread[:8], rtol=1e-12)
+    assert np.allclose(np.abs(vectors.T @ turn[:, :8]), np.eye(8), atol=1e-8)
+
+
 def test_equal_and_missing_variances():
     values, vectors = whitening.leading_components(np.eye(20) * 3)
     assert np.allclose(values, 3) and vectors.shape == (20, 8)
