@@ -11,7 +11,7 @@ how the registry root records a delivery.
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from bizreg.functions.columns import valid_yyyymmdd
 from bizreg.functions.layouts import BUILD_INPUTS, LAYOUTS
 from bizreg.operators.ledger import ledger_contains
 from bizreg.plans.publishing import DEFAULT_DATABASE, build_and_publish
-from bizreg.session import path_exists, run_concurrently
-from bizreg.sinks.lake import append_snapshot, read_lake_dataset, reload_snapshot
+from bizreg.session import run_concurrently
+from bizreg.sinks.lake import append_snapshot, reload_snapshot
+from bizreg.sinks.loads import LandedFile, held_by_lake, loaded_files, record_loads
 from bizreg.sources import landing
 from bizreg.sources.tables import RegistryTables
 
@@ -138,72 +139,79 @@ def delivery_losses(spark: SparkSession, landing_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def convert_delivery(spark: SparkSession, landing_root: str, lake_root: str, reload: bool = False) -> DataFrame:
-    """Convert a landed delivery into per-entity Parquet datasets.
-
-    Files are discovered and routed first; unroutable files are reported
-    (logged and listed in the result) before anything is written, and are
-    never written.  Each entity is one scan over its files that the lake does
-    not hold yet (same path and landing time), added to
-    ``<lake_root>/<entity>`` partitioned by snapshot.  Running a conversion
-    again adds nothing, and a later delivery leaves earlier rows in place.
-    With ``reload`` the snapshots present are replaced by this delivery
-    instead.  Input files are never moved or deleted.  Returns one row per
-    (snapshot, entity) of this delivery with its files, rows and corrupt rows,
-    as read back from the lake.
-    """
+def landed_files(spark: SparkSession, landing_root: str) -> list[LandedFile]:
+    """The delivery files below a landing folder, each routed once by its name."""
     listing = landing.list_files(spark, landing_root)
     landed = {r["path"]: r["landed_at"] for r in listing.collect()}
-    routed_rows = landing.manifest(listing).collect()
-    if not routed_rows:
-        raise ValueError(f"no delivery file below {landing_root}")
-    unroutable = sorted(r["source_file"] for r in routed_rows if r["entity"] is None)
-    if unroutable:
-        log.warning("files without a layout, not converted: %s", ", ".join(unroutable))
-    routed = spark.createDataFrame(
-        [(r["source_file"], r["snapshot"], r["entity"], landed[r["source_file"]]) for r in routed_rows],
-        "source_file string, snapshot string, entity string, landed_at timestamp",
+    return sorted(
+        LandedFile(r["source_file"], landed[r["source_file"]], r["snapshot"], r["entity"])
+        for r in landing.manifest(listing).collect()
     )
-    files_by_entity: dict[str, list[str]] = {}
-    for r in routed_rows:
-        if r["entity"] is not None:
-            files_by_entity.setdefault(r["entity"], []).append(r["source_file"])
-
-    def convert(entity: str, files: list[str]):
-        path = f"{lake_root.rstrip('/')}/{entity}"
-        if not reload and path_exists(spark, path):
-            held = read_lake_dataset(spark, path, entity).select("source_file", "landed_at").distinct()
-            new = routed.where(F.col("entity") == entity).join(held, ["source_file", "landed_at"], "left_anti")
-            files = [r["source_file"] for r in new.select("source_file").collect()]
-        if not files:
-            return lambda: None
-        rows = landing.entity_rows(spark, landing_root, sorted(files), entity).withColumn(
-            "snapshot", routing.route_snapshot("source_file")
-        )
-        return lambda: (reload_snapshot if reload else append_snapshot)(rows, path)
+
+
+def load_files(
+    spark: SparkSession, landing_root: str, lake_root: str, files: list[LandedFile], reload: bool = False
+) -> list[LandedFile]:
+    """Add the rows of landed files to the lake, each file once; returns those
+    that were new.
+
+    Files without a layout are logged before anything is written and are not
+    loaded.  Each entity is one append to ``<lake_root>/<entity>``, partitioned
+    by snapshot.  A file counts as loaded once the lake's record names it; where
+    a load broke off before that, what it had written is found in the lake and
+    only recorded.  With ``reload`` all files are loaded, and the snapshots
+    present are replaced.  Input files are never moved or deleted.
+    """
+    unroutable = [f.source_file for f in files if f.entity is None]
+    if unroutable:
+        log.warning("files without a layout, not loaded: %s", ", ".join(sorted(unroutable)))
+    new = [f for f in files if f.entity is not None]
+    if not reload:
+        recorded = {tuple(r) for r in loaded_files(spark, lake_root).select("source_file", "landed_at").collect()}
+        new = [f for f in new if f.key not in recorded]
+
+    def load(entity: str) -> None:
+        own = [f for f in new if f.entity == entity]
+        written = set() if reload else held_by_lake(spark, lake_root, entity, own)
+        own = [f for f in own if f.key not in written]
+        if own:
+            rows = snapshot_rows(spark, landing_root, own, entity)
+            (reload_snapshot if reload else append_snapshot)(rows, f"{lake_root.rstrip('/')}/{entity}")
 
     # Entities are independent: their scans and writes run side by side.
-    run_concurrently({entity: convert(entity, files) for entity, files in files_by_entity.items()})
-    written = []
-    for entity in sorted(files_by_entity):
-        path = f"{lake_root.rstrip('/')}/{entity}"
-        own = F.broadcast(routed.where(F.col("entity") == entity).select("source_file", "landed_at"))
-        stored = read_lake_dataset(spark, path, entity).join(own, ["source_file", "landed_at"], "left_semi")
-        written.append(
-            stored.groupBy("snapshot")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count("corrupt_line").alias("corrupt_rows"))
-            .select("snapshot", F.lit(entity).alias("entity"), "rows", "corrupt_rows")
-        )
-    file_counts = routed.groupBy("snapshot", "entity").agg(F.count(F.lit(1)).alias("files"))
-    counts = reduce(DataFrame.unionByName, written) if written else None
-    report = file_counts if counts is None else file_counts.join(counts, ["snapshot", "entity"], "left")
-    return report.select(
-        "snapshot",
-        "entity",
-        "files",
-        F.coalesce(F.col("rows"), F.lit(0)).cast(T.LongType()).alias("rows"),
-        F.coalesce(F.col("corrupt_rows"), F.lit(0)).cast(T.LongType()).alias("corrupt_rows"),
-    )
+    run_concurrently({entity: partial(load, entity) for entity in {f.entity for f in new}})
+    record_loads(spark, lake_root, new, replaces=reload)
+    return new
+
+
+def snapshot_rows(spark: SparkSession, landing_root: str, files: list[LandedFile], entity: str) -> DataFrame:
+    """Typed rows of an entity's files, with the snapshot each file belongs to."""
+    parts = [
+        landing.entity_rows(spark, landing_root, [f.source_file for f in files if f.snapshot == snapshot], entity)
+        .withColumn("snapshot", F.lit(snapshot))
+        for snapshot in sorted({f.snapshot for f in files})
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def convert_delivery(spark: SparkSession, landing_root: str, lake_root: str, reload: bool = False) -> DataFrame:
+    """Convert a landed delivery into per-entity Parquet datasets.
+
+    Adds all files that the lake does not hold yet, see ``load_files``.  Running
+    a conversion again adds nothing, and a later delivery leaves earlier rows in
+    place.  Returns one row per (snapshot, entity) of this delivery with its
+    files, rows and corrupt rows in the lake; the entity is NULL for files
+    without a layout.
+    """
+    files = landed_files(spark, landing_root)
+    if not files:
+        raise ValueError(f"no delivery file below {landing_root}")
+    load_files(spark, landing_root, lake_root, files, reload)
+    delivered = spark.createDataFrame(files, "source_file string, landed_at timestamp, snapshot string, entity string")
+    held = loaded_files(spark, lake_root).select("source_file", "landed_at", "rows", "corrupt_rows")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return delivered.join(held, ["source_file", "landed_at"], "left").groupBy("snapshot", "entity").agg(
+        F.count_distinct("source_file").alias("files"), total("rows"), total("corrupt_rows"))
 
 
 def lake_tables(spark: SparkSession, lake_root: str) -> RegistryTables:

@@ -7,7 +7,8 @@ exactly as the batch conversion does and stores each micro-batch in the
 entity's Parquet dataset, partitioned by snapshot and then by batch id.
 Each query's checkpoint records which files it has processed, so every file
 is loaded exactly once across restarts (a retried batch overwrites its own
-folder); input files are never moved or deleted.  ``availableNow`` runs
+folder); input files are never moved or deleted.  A delivery file whose name
+Spark skips is an error, as in the batch conversion.  ``availableNow`` runs
 process what has landed and stop, which suits a scheduled refresh.
 """
 
@@ -39,12 +40,16 @@ def entity_stream(spark: SparkSession, landing_root: str, entity: str, max_files
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = landing.with_file_columns(reader.text(landing_root), landing_root)
-    mine = lines.where(
-        routing.is_delivery_file("source_file")
-        & (routing.token_entity(routing.route_token("source_file")) == F.lit(entity))
-    )
-    typed = landing.type_rows(landing.split_fields(mine, entity), entity)
-    return typed.withColumn("snapshot", routing.route_snapshot("source_file"))
+    typed = landing.type_rows(landing.split_fields(lines, entity), entity)
+    # Files present now are routed once each; only the rows of files that land
+    # later are routed one by one.
+    routes = landing.manifest(landing.list_files(spark, landing_root)).select(
+        "source_file", F.struct(F.coalesce("entity", F.lit("")).alias("entity"), "snapshot").alias("route"))
+    later = F.when(
+        routing.is_delivery_file("source_file"),
+        F.struct(routing.token_entity(routing.route_token("source_file")).alias("entity"), routing.route_snapshot("source_file").alias("snapshot")))
+    routed = typed.join(routes, "source_file", "left").withColumn("route", F.when(F.col("route").isNull(), later).otherwise(F.col("route")))
+    return routed.where(F.col("route.entity") == F.lit(entity)).select(*typed.columns, F.col("route.snapshot").alias("snapshot"))
 
 
 def _batch_writer(path: str):
