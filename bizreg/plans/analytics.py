@@ -26,7 +26,7 @@ def approx_heavy_hitter_emails(spark: SparkSession, root: str, snapshot: str = C
 
 
 def similar_company_names(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
-    """Companies whose legal names reduce to the same comparison key."""
+    """Companies whose legal name is the same as, or much like, another company's."""
     return names.similar_names(_tables(spark, root).snapshot("companies", snapshot))
 
 

@@ -62,13 +62,38 @@ def test_heavy_hitters_meet_the_bounds(spark, request, which):
         assert abs(estimate - counts[address]) <= 0.0002 * total
 
 
-def test_similar_names_group_equal_keys(spark, small_dir):
+def test_similar_names_count_companies_of_equal_and_similar_keys(spark, small_dir):
     rows = analytics.similar_company_names(spark, small_dir).collect()
     by_key: dict = defaultdict(set)
-    for company_id, _, key, size in rows:
-        by_key[key].add(company_id)
-    for company_id, _, key, size in rows:
-        assert size == len(by_key[key]) and size > 1
+    for row in rows:
+        by_key[row["name_key"]].add(row["company_id"])
+    assert any(row["group_companies"] > 1 for row in rows) and any(row["similar"] for row in rows)
+    for row in rows:
+        assert row["group_companies"] == len(by_key[row["name_key"]])
+        assert row["group_companies"] > 1 or row["similar"]
+        assert all(s["companies"] == len(by_key[s["other_key"]]) for s in row["similar"])
+
+
+def test_similar_names_find_typos_order_and_abbreviations(spark):
+    from itertools import combinations
+
+    from bizreg.operators import names
+
+    # Made-up company names, each with a damaged form, and some that only look alike.
+    keys = [
+        "PADARIA JARDIM AZUL", "PADARIA JADRIM AZUL", "PADARIA JARDIN AZUL", "PADARIA JARDIMM AZUL", "AZUL PADARIA JARDIM",
+        "COMERCIO DE ALIMENTOS SILVA", "COM ALIM SILVA", "COMERCIO ALIMENTAR SILVA", "BOA VISTA MOTORES", "BOAVISTA MOTORES",
+        "LOJA 1 CENTRO", "LOJA 2 CENTRO", "ANA LIMA", "ANE LIMA", "DE", "ESTRELA", "ESTRALA", "A A B", "A B B",
+    ]
+    found = {(r[0], r[1]): r[2] for r in names.similar_keys(spark.createDataFrame([(k,) for k in keys], "name_key string")).collect()}
+    pairs = spark.createDataFrame([p for a, b in combinations(keys, 2) for p in ((a, b), (b, a))], "a string, b string")
+    every = {(r[0], r[1]): r[2] for r in pairs.select("a", "b", names.difference("a", "b")).collect() if r[2]}
+    assert found == every
+    assert found["PADARIA JARDIM AZUL", "PADARIA JADRIM AZUL"] == found["ESTRALA", "ESTRELA"] == "typo"
+    assert found["AZUL PADARIA JARDIM", "PADARIA JARDIM AZUL"] == "order"
+    assert found["COM ALIM SILVA", "COMERCIO DE ALIMENTOS SILVA"] == "abbreviation"
+    assert found["BOA VISTA MOTORES", "BOAVISTA MOTORES"] == "spacing"
+    assert not {("LOJA 1 CENTRO", "LOJA 2 CENTRO"), ("ANA LIMA", "ANE LIMA")} & set(found)
 
 
 def test_name_key_ignores_accents_case_punctuation_and_legal_form(spark):
