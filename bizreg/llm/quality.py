@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizreg.llm.text import LOWER_BYTES, SPACE_WORDS, byte_blocks, hash_words, mix
+from bizreg.llm.workers import leaving_no_memory
 
 #: Hash buckets of each of the three kinds of features.
 BUCKETS = 1 << 16
@@ -46,12 +47,23 @@ def _features(first: int, data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[
     lengths = (mix(np.log2(counts + 1).astype(np.uint64)) % sizes).astype(np.int64)
     single = (words.codes % sizes).astype(np.int64)
     yield np.insert(single, words.starts[:-1], lengths), words.starts + np.arange(len(words.starts))
-    pairs = (mix(words.codes[:-1] * np.uint64(3) + words.codes[1:]) % sizes).astype(np.int64)
-    pairs[words.codes[:-1] == words.codes[1:]] = 0
-    yield pairs, np.minimum(words.starts, len(pairs))
+    at, starts = _runs_within(words.starts, 2)
+    left, right = words.codes[at], words.codes[at + 1]
+    pairs = (mix(left * np.uint64(3) + right) % sizes).astype(np.int64)
+    pairs[left == right] = 0
+    yield pairs, starts
     small = LOWER_BYTES[data].astype(np.uint32)
-    runs = small[:-3] | small[1:-2] << 8 | small[2:-1] << 16 | small[3:] << 24
-    yield (runs * np.uint32(2654435761) >> 16).astype(np.int64), np.minimum(ends, len(runs))
+    at, starts = _runs_within(ends, 4)
+    runs = (small[:-3] | small[1:-2] << 8 | small[2:-1] << 16 | small[3:] << 24)[at]
+    yield (runs * np.uint32(2654435761) >> 16).astype(np.int64), starts
+
+
+def _runs_within(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``size`` items begin that end in the same text, and which
+    of them is each text's first."""
+    counts = np.diff(starts)
+    last = np.repeat(starts[1:], counts) - size
+    return np.flatnonzero(np.arange(len(last)) <= last), np.append(0, np.cumsum(np.maximum(counts - size + 1, 0)))
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +159,7 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
             scores = scores_of(table.column("text").combine_chunks(), model)
             yield from table.append_column("quality_score", pa.array(scores)).to_batches()
 
-    return documents.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(scored, f"{fields}, quality_score double")
+    return documents.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(leaving_no_memory(scored), f"{fields}, quality_score double")
 
 
 def scores_of(texts: pa.Array, model: QualityModel) -> np.ndarray:

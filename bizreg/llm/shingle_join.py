@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from bizreg.llm.sizing import tasks_for
 from bizreg.llm.text import Words, mix, runs_of_words, word_blocks
+from bizreg.llm.workers import leaving_no_memory
 from bizreg.operators.enrich import salted_join
 from bizreg.operators.graph import component_labels
 
@@ -37,12 +38,14 @@ SHINGLE_WORDS = 5
 #: Linked: 100 * shared shingles >= SIMILARITY * all shingles of the two.
 SIMILARITY = 75
 #: Shingles of one task that are compared there before they are sent on.
-TASK_SHINGLES = 1 << 20
+TASK_SHINGLES = 1 << 19
 #: Bytes of documents for each block of shingle codes.
 BLOCK_BYTES = 8 << 20
 #: Documents of a region that meet in one task: all, and those not linked yet.
 REGION_BLOCK, OPEN_BLOCK = 1024, 512
 PIVOTS, SMALL_REGION = 8, 64
+#: Stands for a missing ``doc_id``; greater than any other, so never chosen.
+NO_ID = (1 << 63) - 1
 
 _FILED = "block long, batch long, codes binary, owners binary, sets binary"
 _FILED_FIELDS = pa.schema([("block", pa.int64()), ("batch", pa.int64()), ("codes", pa.binary()), ("owners", pa.binary()), ("sets", pa.binary())])
@@ -188,13 +191,14 @@ def join_shingles(documents: DataFrame) -> DataFrame:
     Words are runs of anything but ASCII white space in the whole text with
     A-Z lower-cased.  ``component_id`` is the smallest ``doc_id`` reachable
     over links, the document's own included.  Null texts and texts without
-    words have no shingles and no links.  ``doc_id`` must not be null;
-    repeated rows are alike.  Other columns are ignored.
+    words have no shingles and no links.  Different texts should have different
+    ids; rows without one join the component of equal texts that have one, or
+    get a null component.  Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     blocks = max(64, tasks_for(texts, BLOCK_BYTES))
     sets = (
-        texts.mapInArrow(_file_sets(blocks), _FILED)
+        texts.mapInArrow(leaving_no_memory(_file_sets(blocks)), _FILED)
         .groupBy("block").applyInArrow(_answer, _FILED)
         .groupBy("batch").applyInArrow(_settle, _SETS).checkpoint()
     )
@@ -204,14 +208,15 @@ def join_shingles(documents: DataFrame) -> DataFrame:
     placed = classes.join(labels, classes.class_id == labels.node, "left").select(
         "set_key", F.coalesce("label", "class_id").alias("component_id"))
     keyed = sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
+    known = lambda c: F.nullif(c, F.lit(NO_ID))
     return salted_join(keyed, placed, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        known(F.col("doc_id")).alias("doc_id"), "n_shingles", known(F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def _link_classes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """(node, label): components of the given documents' links."""
     rows = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    held = rows.mapInArrow(_rows_of_sets, "class_id long, n long, code long").checkpoint()
+    held = rows.mapInArrow(leaving_no_memory(_rows_of_sets), "class_id long, n long, code long").checkpoint()
     frequencies = held.groupBy("code").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
     least = F.ceil(F.col("n") * SIMILARITY / 100).cast("int")
     # Shared shingles, rarest first; all others can't count towards a link.

@@ -40,6 +40,11 @@ def encoder(path: str, end_id: int) -> TextEncoder:
     return _encoders[path, end_id]
 
 
+def forget_encoders() -> None:
+    """Drop this process's encoders and the words they remember."""
+    _encoders.clear()
+
+
 def ids_crc32(ids: bytes | memoryview | np.ndarray) -> int:
     """Unsigned CRC-32 of ids stored as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids) & 0xFFFFFFFF
