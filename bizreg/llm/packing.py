@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizreg.llm.tokens import encoder
+from bizreg.llm.workers import leaving_no_memory
 
 WINDOW_TOKENS = 4096
 GROUP_WINDOWS = 128
@@ -81,7 +82,8 @@ def fill_windows(sizes: list[int], capacity: int, cut: bool = True) -> list[list
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: str, end_id: int, window_tokens: int = WINDOW_TOKENS, cut: bool = True
+    documents: DataFrame, vocabulary: str, end_id: int, window_tokens: int = WINDOW_TOKENS, cut: bool = True,
+    keep_words: bool = True,
 ) -> DataFrame:
     """Pieces of all documents with their place in the windows.
 
@@ -91,7 +93,8 @@ def pack_documents(
     or empty text is its end id alone; repeated rows are packed once each; an
     empty table gives no pieces.  Longer documents than a window are cut.
     Each task packs the rows it reads, so nothing is shuffled, and leaves less
-    than one window of room.
+    than one window of room.  Workers keep the ids of frequent words for their
+    next task, which takes up to 80 MB each; ``keep_words=False`` frees them.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +136,7 @@ def pack_documents(
         if pool:
             yield packed(pool)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECE)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces if keep_words else leaving_no_memory(pieces), PIECE)
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
