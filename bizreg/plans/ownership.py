@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.functions.layouts import CURRENT_SNAPSHOT, PREVIOUS_SNAPSHOT
-from bizreg.operators import conform, graph, partners
+from bizreg.operators import conform, graph, holdings, partners
 from bizreg.sources.tables import RegistryTables
 
 
@@ -28,6 +28,11 @@ def ownership_chains(spark: SparkSession, root: str, snapshot: str = CURRENT_SNA
     return graph.ownership_closure(edges)
 
 
+def ownership_influence(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """How many companies each company controls, shared and indirect ones in part."""
+    return holdings.influence(graph.ownership_edges(_tables(spark, root).snapshot("partners", snapshot)))
+
+
 def ultimate_beneficial_owners(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
     """Persons and foreign partners of every company and of all its owners."""
     rows = _tables(spark, root).snapshot("partners", snapshot)
