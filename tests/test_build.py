@@ -26,6 +26,12 @@ CASES = [
     (build.top_municipalities_by_state, build_sql.TOP_MUNICIPALITIES_BY_STATE_SQL),
     (build.mei_share_by_activity, build_sql.MEI_SHARE_BY_ACTIVITY_SQL),
     (build.segment_contact_list, build_sql.SEGMENT_CONTACT_LIST_SQL),
+    (build.project_establishments, build_sql.PROJECT_ESTABLISHMENTS_SQL),
+    (build.project_companies, build_sql.PROJECT_COMPANIES_SQL),
+    (build.project_tax_regime, build_sql.PROJECT_TAX_REGIME_SQL),
+    (build.project_partners, build_sql.PROJECT_PARTNERS_SQL),
+    (build.active_with_email, build_sql.ACTIVE_WITH_EMAIL_SQL),
+    (build.lower_email_addresses, build_sql.LOWER_EMAIL_SQL),
     (build.active_by_activity_division, build_sql.ACTIVE_BY_ACTIVITY_DIVISION_SQL),
     (build.active_share_by_municipality, build_sql.ACTIVE_SHARE_BY_MUNICIPALITY_SQL),
 ]
