@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizreg.llm.text import ALNUM_WORDS, word_blocks
+from bizreg.session import shared_dir
 
 PHRASE_WORDS = 13
 SAMPLED_EVERY = 16
@@ -26,6 +27,8 @@ SAMPLED_EVERY = 16
 SHARD_WORDS = 1 << 21
 #: Characters of benchmark text searched in one pass over the documents.
 BLOCK_CHARS = 32 << 20
+#: Stands for the id of items that have none.
+NO_ITEM = -(1 << 63)
 
 _RESULT = "doc_id long, n_words long, spans array<struct<start: long, stop: long>>, items array<long>"
 _FIELDS = pa.schema([
@@ -186,15 +189,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, phrase_words:
     merged word ranges to remove, and the distinct items found.  Words are
     lower-cased runs of ASCII letters, digits and non-ASCII characters.  Null
     or empty texts have no words; items without words match nothing; repeated
-    items or documents are treated alike; other columns are ignored.
+    items or documents are treated alike; items without an id count as one,
+    whose id is null in ``items``; other columns are ignored.
 
     The benchmark is searched in blocks of bounded size, one pass over the
     documents for each.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    chars, nameless = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if(F.col("item_id").isNull())).first()
+    if nameless:
+        found = find_contamination(documents, items.fillna(NO_ITEM, ["item_id"]), phrase_words)
+        return found.withColumn("items", F.transform("items", lambda i: F.nullif(i, F.lit(NO_ITEM))))
     blocks = -(-chars // BLOCK_CHARS) or 1
     rows = documents.select(F.col("doc_id").cast("long"), "text")
+    if blocks > 1:
+        # What the passes find is put together by row, not by an id that rows may share or lack.
+        shared_dir(rows.sparkSession)
+        numbered = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        rows = numbered.select("row", "text")
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -205,10 +217,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, phrase_words:
     merged = found[0]
     for other in found[1:]:
         merged = merged.unionByName(other)
-    return merged.groupBy("doc_id").agg(
+    whole = merged.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     ).mapInArrow(_remerge, _RESULT)
+    return whole.withColumnRenamed("doc_id", "row").join(numbered.select("row", "doc_id"), "row").select("doc_id", "n_words", "spans", "items")
 
 
 def _remerge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
