@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -312,3 +312,33 @@ def simples_members(tax_regime: DataFrame, on_date: int) -> DataFrame:
         .agg(F.min("simples_start").alias("simples_since"), F.max("mei_covers").alias("mei_on_date"))
         .where(F.col("simples_since").isNotNull())
     )
+
+
+def states_as_known(establishments: DataFrame) -> DataFrame:
+    """What was known about each establishment at any moment.
+
+    At a moment, rows that had landed by then are known, and the highest
+    snapshot among them counts, with the largest value of each column.  Returns
+    one row per longest span of equal state: ``known_from``, ``known_until``
+    (the first moment after it, NULL for the last) and the state.  Rows without
+    a key or a four-digit snapshot are left out.
+
+    Repeated rows collapse before the shuffle; what is ordered per
+    establishment is one row for each snapshot and landing time it has.
+    """
+    state = ["status_code", "activity_code", "municipality_code"]
+    key = ["company_id", "branch_no"]
+    landed = (
+        establishments.where("company_id is not null and branch_no is not null").where(F.col("snapshot").rlike("^[0-9]{4}\\z"))
+        .groupBy(*key, "snapshot", "landed_at").agg(*[F.max(c).alias(c) for c in state])
+    )
+    in_snapshot = Window.partitionBy(*key, "snapshot").orderBy("landed_at")
+    so_far = Window.partitionBy(*key).orderBy("landed_at")
+    # Of one snapshot, the latest landing carries the largest values so far.
+    grown = landed.select(*key, "snapshot", "landed_at", *[F.max(c).over(in_snapshot).alias(c) for c in state])
+    known = grown.select(*key, "landed_at", F.max(F.struct("snapshot", "landed_at", *state)).over(so_far).alias("top"))
+    known = known.select(*key, "landed_at", F.struct(*[F.col(f"top.{c}") for c in state]).alias("state"))
+    changes = known.withColumn("earlier", F.lag("state").over(so_far)).where(~F.col("state").eqNullSafe(F.col("earlier")))
+    return changes.select(
+        *key, F.col("landed_at").alias("known_from"), F.lead("landed_at").over(so_far).alias("known_until"), "state.*"
+    )

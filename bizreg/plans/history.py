@@ -12,6 +12,7 @@ from bizreg.operators import enrich, history
 from bizreg.plans.build import build_inputs
 from bizreg.session import scratch_dir
 from bizreg.sinks.lake import write_version
+from bizreg.sinks.layers import LayeredTable
 from bizreg.sources.tables import RegistryTables
 
 
@@ -106,32 +107,34 @@ def registry_wide_incremental(
     """Refresh a stored wide table of ``before`` to ``after``, rebuilding only
     the rows of companies whose inputs changed.
 
-    The stored table is the wide table of ``before`` (written first); the
-    refreshed version keeps its rows of unchanged companies as stored and
-    replaces those of changed companies by their ``after`` rows, which equals
-    a full rebuild because the wide rows of a company depend only on its own
-    inputs and the lookups.  The joins run for changed companies only; kept
-    rows are carried into the new version unchanged (plain Parquet has no
-    in-place row update, so each version is a new path).
+    The wide table of ``before`` is stored first.  The refresh adds the changed
+    companies' ``after`` rows as a layer; files with rows of other companies
+    stay as they are.  The result equals a full rebuild because the wide rows
+    of a company depend only on its own inputs and the lookups.
     """
     tables = _tables(spark, root)
     base = table_dir or scratch_dir(spark, "wide-incremental")
-    stored = spark.read.parquet(write_version(enrich.registry_wide(build_inputs(tables, before)), base))
+    table = LayeredTable(spark, base, "company_id")
+    table.store(enrich.registry_wide(build_inputs(tables, before)))
     changed = history.changed_companies(
         tables.read("establishments"), tables.read("companies"), tables.read("tax_regime"), before, after
     )
     # The list restricts three inputs and the stored table; it is made once.
-    changed = spark.read.parquet(write_version(changed, f"{base}-changed"))
-    fresh_inputs = build_inputs(tables, after)
-    fresh_inputs = enrich.BuildInputs(
-        establishments=enrich.salted_join(fresh_inputs.establishments, changed, "company_id", "left_semi"),
-        companies=fresh_inputs.companies.join(changed, "company_id", "left_semi"),
-        tax_regime=fresh_inputs.tax_regime.withColumn("_id", coerce_company_id("company_id"))
+    changed = spark.read.parquet(write_version(changed, f"{base}/changed"))
+    inputs = build_inputs(tables, after)
+    inputs = enrich.BuildInputs(
+        establishments=enrich.salted_join(inputs.establishments, changed, "company_id", "left_semi"),
+        companies=inputs.companies.join(changed, "company_id", "left_semi"),
+        tax_regime=inputs.tax_regime.withColumn("_id", coerce_company_id("company_id"))
         .join(changed.withColumnRenamed("company_id", "_id"), "_id", "left_semi").drop("_id"),
-        municipalities=fresh_inputs.municipalities,
-        activities=fresh_inputs.activities,
-        legal_natures=fresh_inputs.legal_natures,
+        municipalities=inputs.municipalities,
+        activities=inputs.activities,
+        legal_natures=inputs.legal_natures,
     )
-    kept = enrich.salted_join(stored, changed, "company_id", "left_anti")
-    refreshed = kept.unionByName(enrich.registry_wide(fresh_inputs))
-    return spark.read.parquet(write_version(refreshed, base))
+    table.replace(changed, enrich.registry_wide(inputs))
+    return table.read()
+
+
+def registry_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """What the registry said about each establishment at any past moment."""
+    return history.states_as_known(_tables(spark, root).read("establishments"))

@@ -118,3 +118,23 @@ SELECT company_id, ended_on FROM p WHERE b AND NOT a
 
 ESTABLISHMENT_MOVES_SQL = _changes("establishments", ["company_id", "branch_no"], ["municipality_code", "postal_code"])
 COMPANY_PROFILE_CHANGES_SQL = _changes("companies", ["company_id"], ["size_code", "legal_nature_code", "share_capital"])
+
+REGISTRY_AS_KNOWN_SQL = """
+WITH r AS (SELECT DISTINCT company_id, branch_no, snapshot, landed_at, status_code, activity_code, municipality_code
+           FROM establishments
+           WHERE company_id IS NOT NULL AND branch_no IS NOT NULL AND regexp_full_match(snapshot, '[0-9]{4}')),
+t AS (SELECT DISTINCT company_id, branch_no, landed_at AS moment FROM r),
+top AS (SELECT t.company_id, t.branch_no, t.moment, max(r.snapshot) AS snapshot
+        FROM t JOIN r USING (company_id, branch_no) WHERE r.landed_at <= t.moment GROUP BY ALL),
+s AS (SELECT top.company_id, top.branch_no, top.moment, max(r.status_code) AS status_code,
+             max(r.activity_code) AS activity_code, max(r.municipality_code) AS municipality_code
+      FROM top JOIN r USING (company_id, branch_no, snapshot) WHERE r.landed_at <= top.moment GROUP BY ALL),
+c AS (SELECT *, lag(moment) OVER w IS NULL OR status_code IS DISTINCT FROM lag(status_code) OVER w
+                OR activity_code IS DISTINCT FROM lag(activity_code) OVER w
+                OR municipality_code IS DISTINCT FROM lag(municipality_code) OVER w AS changed
+      FROM s WINDOW w AS (PARTITION BY company_id, branch_no ORDER BY moment))
+SELECT company_id, branch_no, moment AS known_from,
+       lead(moment) OVER (PARTITION BY company_id, branch_no ORDER BY moment) AS known_until,
+       status_code, activity_code, municipality_code
+FROM c WHERE changed
+"""

@@ -22,7 +22,7 @@ from bizreg.functions.layouts import (
     LOOKUP_TABLES,
     PREVIOUS_SNAPSHOT,
 )
-from bizreg.operators import audit, conform, enrich, profiles, reports
+from bizreg.operators import audit, conform, drift, enrich, profiles, reports
 from bizreg.plans.build import build_inputs
 from bizreg.sources.tables import RegistryTables, select_snapshot
 
@@ -201,3 +201,11 @@ def source_snapshot_select(spark: SparkSession, root: str, snapshot: str | None
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def snapshot_drift_report(
+    spark: SparkSession, root: str, before: str = PREVIOUS_SNAPSHOT, after: str = CURRENT_SNAPSHOT
+) -> DataFrame:
+    """How far the values of every delivered column shifted between snapshots."""
+    tables = _tables(spark, root)
+    return drift.column_drift({name: tables.read(name) for name in ENTITY_TABLES}, before, after)

@@ -218,3 +218,22 @@ SELECT CASE WHEN length(start_date::VARCHAR) = 8 AND try_strptime(start_date::VA
        count(*) AS openings
 FROM o LEFT JOIN s USING (company_id) GROUP BY ALL
 """
+
+
+def _drift(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, column_name,
+       sum(b) FILTER (WHERE value IS NOT NULL) / sum(b) AS filled_before,
+       sum(a) FILTER (WHERE value IS NOT NULL) / sum(a) AS filled_after,
+       sum(abs(b / all_b - a / all_a)) / 2 AS shift
+FROM (SELECT *, sum(b) OVER (PARTITION BY column_name) AS all_b, sum(a) OVER (PARTITION BY column_name) AS all_a
+      FROM (SELECT column_name, value, count(*) FILTER (WHERE snapshot = '2401') AS b, count(*) FILTER (WHERE snapshot = '2402') AS a
+            FROM (FROM (SELECT snapshot, COLUMNS(* EXCLUDE (snapshot))::VARCHAR
+                           FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM {table} WHERE snapshot IN ('2401', '2402')))
+                  UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (snapshot)))))
+            GROUP BY ALL))
+GROUP BY column_name
+"""
+
+
+SNAPSHOT_DRIFT_SQL = " UNION ALL ".join(_drift(t) for t in ("establishments", "companies", "partners", "tax_regime"))

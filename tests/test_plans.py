@@ -23,7 +23,7 @@ READ_ONLY_JOBS = [
     ownership.approx_distinct_partners_by_state, ownership.partner_changes,
     history.snapshot_diff, history.new_companies_since, history.simples_members_on_date,
     history.establishment_moves, history.company_profile_changes, ownership.partner_age_profile,
-    history.dormant_companies, history.mei_transitions,
+    history.dormant_companies, history.mei_transitions, history.registry_as_known,
     build.active_share_by_municipality, build.active_by_activity_division,
     delivery.source_file_discovery, delivery.route_tagged_filename, delivery.route_fallback_filename,
     delivery.source_schema_dispatch, delivery.snapshot_completeness_check, delivery.delivery_reference_dates_check,
