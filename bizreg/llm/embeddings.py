@@ -103,7 +103,9 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = LEAST_COSINE, b
     component_id) for every row.  Null labels and vectors that are null,
     empty, zero or hold a null or non-finite component link with nothing, and
     only vectors of equal length are compared.  Equal vectors are searched
-    once for all and count as links of each other.  Other columns are ignored.
+    once for all and count as links of each other.  Rows without an id, or with
+    the id of another, are compared like any other; a component in which no row
+    has an id gets none.  Other columns are ignored.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), "label")
@@ -115,25 +117,25 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = LEAST_COSINE, b
     copy_key = F.sha2(F.concat_ws(",", kind, F.col("vector").cast("array<string>")), 256)
     keyed = rows.withColumn("copy_key", F.when(sound, copy_key)).withColumn("kind", kind)
     classes = keyed.where("copy_key is not null").groupBy("copy_key").agg(
-        F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies"),
+        F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies"),
         F.first("vector").alias("vector"), F.first("kind").alias("kind"),
-    ).checkpoint()
+    ).withColumn("class_id", F.monotonically_increasing_id()).checkpoint()
     totals = classes.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     if not totals[0]:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     width = -(-totals[1] // SUBSPACES) * SUBSPACES
-    chosen = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("vector").toPandas()["vector"]
+    chosen = classes.orderBy(F.xxhash64("copy_key")).limit(SAMPLE).select("vector").toPandas()["vector"]
     index = learn_index(_units(list(chosen), width), min(MOST_LISTS, -(-totals[0] // LIST_VECTORS)))
 
     found = _search(classes, index, width, least_cosine, border).checkpoint()
     edges = found.where("class_id != root").select("class_id", "root")
-    labels = component_labels(edges, "class_id", "root")
+    labels = component_labels(edges, "class_id", "root").withColumnRenamed("node", "class_id").join(classes.select("class_id", "least_id"), "class_id")
+    named = salted_join(labels.select("class_id", "label"), labels.groupBy("label").agg(F.min("least_id").alias("component_id")), "label", "inner")
     counts = found.groupBy("class_id").agg(F.sum("n_links").alias("others"))
     per_class = (
-        classes.select("copy_key", "class_id", "copies").join(counts, "class_id", "left")
-        .join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")
+        classes.select("copy_key", "class_id", "least_id", "copies").join(counts, "class_id", "left").join(named, "class_id", "left")
         .select("copy_key", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                F.coalesce("label", "class_id").alias("component_id"))
+                F.coalesce("component_id", "least_id").alias("component_id"))
     )
     return salted_join(keyed.select("vec_id", "copy_key"), per_class, "copy_key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")

@@ -51,11 +51,12 @@ def _with_shard(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Add ``shard``, a number that rises with ``page_id``; also tell how many there are.
 
     The ids' span is cut into at most ``RANGES`` equal ranges; the driver sees
-    only the bytes of each.
+    only the bytes of each.  Pages without an id are spread over all ranges.
     """
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     width = max(1, -(-((high or 0) - (low or 0) + 1) // RANGES))
-    within = F.floor((F.col("page_id") - F.lit(low or 0)) / F.lit(width)).cast("long")
+    within = F.coalesce(
+        F.floor((F.col("page_id") - F.lit(low or 0)) / F.lit(width)).cast("long"), F.pmod(F.xxhash64("url", "payload"), F.lit(RANGES)))
     sizes = pages.groupBy(within.alias("_range")).agg(F.sum(F.length("payload") + 500).alias("n")).orderBy("_range")
     shards, total = [], 0
     for row in sizes.collect():
@@ -73,14 +74,15 @@ def write_warc(
 
     The payload is the whole html in UTF-8; a null is an empty payload and a
     null url an empty one.  Of equal payloads of at least ``least_bytes`` the
-    page with the smallest ``page_id`` keeps it.  ``page_id`` must be unique;
-    rows without one can't be referred to and are refused.  Other columns are
-    ignored, and an empty table gives an archive without files.
+    page with the smallest ``page_id`` keeps it.  ``page_id`` must be unique
+    where it is given; pages without one are always written in full and named
+    by their place in the archive.  Other columns are ignored, and an empty
+    table gives an archive without files.
     """
     rows = pages.select(
         F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"),
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"),
-    ).withColumn("page_id", F.coalesce("page_id", F.raise_error(F.lit("page_id is null")).cast("long")))
+    )
     digests = rows.where(F.length("payload") >= least_bytes).select("page_id", F.unhex(F.sha1("payload")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     repeated = first.where("n > 1").select("digest", "refers_to")
@@ -95,7 +97,7 @@ def write_warc(
     records = references.unionByName(
         shared.select("shard", "page_id", F.lit(1).alias("kind"), "url", "payload", F.lit(None).cast("long").alias("refers_to"))
     )
-    ordered = records.repartition(min(MOST_TASKS, shards), "shard").sortWithinPartitions("shard", "page_id", "kind")
+    ordered = records.repartition(min(MOST_TASKS, shards), "shard").sortWithinPartitions("shard", "page_id", "kind", "url", "payload")
     written = ordered.mapInArrow(_writer(folder, file_bytes, date), _MANIFEST)
     written.write.json(f"{folder}/manifest")
 
@@ -113,7 +115,8 @@ def _writer(folder: str, file_bytes: int, date: str):
                     file = _File(folder, shard, file.number + 1 if file.shard == shard else 0)
                 file = file or _File(folder, shard, 0)
                 target = refers_to[1] if refers_to and refers_to[0] == page_id else None
-                file.add(zlib_member(record(page_id, url, payload, target, date)))
+                name = f"page:{page_id}" if page_id is not None else f"unnumbered:{shard}-{file.number}-{file.n_records}"
+                file.add(zlib_member(record(name, url, payload, target, date)))
         if file:
             yield file.commit()
 
@@ -145,13 +148,13 @@ class _File:
         return pa.RecordBatch.from_pylist([row])
 
 
-def record(page_id: int, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(name: str, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One uncompressed WARC record with the page's HTTP response."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     lines = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+        f"WARC-Record-ID: <urn:{name}>", f"WARC-Date: {date}",
         f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", f"WARC-Block-Digest: sha1:{payload_digest(block)}",
     ]
@@ -224,9 +227,10 @@ def parse_record(data: bytes) -> tuple:
     http, _, payload = block.partition(b"\r\n\r\n")
     length = int(http.rpartition(b"Content-Length: ")[2])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    page_id = int(fields["WARC-Record-ID"][10:-1])
+    name = fields["WARC-Record-ID"].removeprefix("<urn:").removesuffix(">")
+    page_id = int(name.removeprefix("page:")) if name.startswith("page:") else None
     if fields["WARC-Type"] == "revisit":
         return page_id, "revisit", int(fields["WARC-Refers-To"][10:-1]), None, length, digest
     if len(payload) != length or payload_digest(payload) != digest:
-        raise ValueError(f"the payload of page {page_id} doesn't match its record")
+        raise ValueError(f"the payload of {name} doesn't match its record")
     return page_id, "response", None, payload, length, digest
