@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.functions.layouts import CURRENT_SNAPSHOT, PREVIOUS_SNAPSHOT
-from bizreg.operators import conform, graph, holdings, partners
+from bizreg.operators import conform, graph, holdings, partners, people
 from bizreg.sources.tables import RegistryTables
 
 
@@ -76,3 +76,9 @@ def approx_distinct_partners_by_state(spark: SparkSession, root: str, snapshot:
     tables = _tables(spark, root)
     published = conform.clean_partners(tables.snapshot("partners", snapshot))
     return partners.approx_distinct_partners_by_state(tables.snapshot("establishments", snapshot), published)
+
+
+def same_person_across_companies(spark: SparkSession, root: str, snapshot: str = CURRENT_SNAPSHOT) -> DataFrame:
+    """Partners of different companies grouped by person, where names alone mislead."""
+    tables = _tables(spark, root)
+    return people.same_people(tables.snapshot("partners", snapshot), tables.snapshot("establishments", snapshot))
