@@ -30,8 +30,8 @@ ATTRIBUTES = ("age_band_code", "town", "activity", "email")
 MASKS = range(1 << len(ATTRIBUTES))
 #: Two partners are one person from this chance on.
 LEAST_CHANCE = 0.5
-#: What is assumed of one person's attributes before any pair is seen, and how many pairs that is worth.
-ASSUMED_AGREEMENT, ASSUMED_PAIRS = 0.8, 10
+#: How often one person's age band agrees: always within a snapshot, but for errors.
+SAME_AGE = 0.98
 
 
 def person_records(partners: DataFrame, establishments: DataFrame) -> DataFrame:
@@ -95,21 +95,24 @@ def chances(pairs: dict[int, np.ndarray], by_chance: np.ndarray, rounds: int = 3
     """Per band, the chance that two records of one name that agree on exactly a mask are one person.
 
     Expectation maximisation: the share of same-person pairs is learned for
-    each band, since common names belong to many people, and the attributes'
-    agreement within one person for all bands together.
+    each band, since common names belong to many people, and how often the
+    companies of one person agree for all bands together.  An attribute that
+    agrees no more often than by chance ends up telling nothing.
     """
     if not pairs:
         return {}
     counts = np.stack(list(pairs.values()))
     agrees = np.array([[mask >> i & 1 for i in range(len(ATTRIBUTES))] for mask in MASKS], dtype=float)
     likelihood = lambda rates: np.exp(agrees @ np.log(rates) + (1 - agrees) @ np.log(1 - rates))
-    within, share = np.full(len(ATTRIBUTES), ASSUMED_AGREEMENT), np.full((len(counts), 1), 0.5)
+    # As if every other pair of equal names were one person's.
+    within, share = 2 * (counts.sum(0) @ agrees) / max(1, counts.sum()) - by_chance, np.full((len(counts), 1), 0.5)
     for _ in range(rounds):
+        within[0] = SAME_AGE
         same = share * likelihood(np.clip(within, by_chance, 1 - 1e-9))
         chance = same / (same + (1 - share) * likelihood(by_chance))
         matched = counts * chance
         share = (matched.sum(1, keepdims=True) + 1) / (counts.sum(1, keepdims=True) + 2)
-        within = (matched.sum(0) @ agrees + ASSUMED_AGREEMENT * ASSUMED_PAIRS) / (matched.sum() + ASSUMED_PAIRS)
+        within = matched.sum(0) @ agrees / max(matched.sum(), 1e-9)
     return dict(zip(pairs, chance, strict=True))
 
 
