@@ -234,7 +234,11 @@ VARCHAR_LENGTHS: dict[str, int] = {
 
 
 def table_schema(entity: str) -> T.StructType:
-    """Stored schema of an entity dataset: its layout plus snapshot and load time."""
+    """Stored schema of an entity dataset: its layout plus snapshot and load time.
+
+    Each call returns a schema of its own, as ``StructType.add`` changes the
+    schema that it is called on.
+    """
     layout = LAYOUTS[entity]
     if entity in ENTITY_TABLES:
         return T.StructType(
@@ -244,4 +248,4 @@ def table_schema(entity: str) -> T.StructType:
                 T.StructField("landed_at", T.TimestampType(), True),
             ]
         )
-    return layout
+    return T.StructType(list(layout.fields))

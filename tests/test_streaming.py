@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bizreg.functions.layouts import table_schema
 from bizreg.plans import delivery
+from bizreg.sources.tables import RegistryTables
 from bizreg.streaming import ingest, registry_stream
 from tests.conftest import spark_rows
 from tests.test_landing import COMPANY_LINES, _write
@@ -32,6 +33,16 @@ def test_ingest_loads_each_file_once_across_restarts(spark, tmp_path):
     assert os.path.exists(os.path.join(landing, "CNPJ_2403/20240312_2403_EMPRESAS0.CSV"))
 
 
+def test_lookups_are_ingested_after_a_lake_was_read(spark, tmp_path):
+    landing, lake, checkpoints = (str(tmp_path / p) for p in ("landing", "lake", "checkpoints"))
+    _write(landing, "CNPJ_2403/20240312_2403_MUNICIPIOS0.CSV", ['"0001";"GUAJARA-MIRIM"'])
+    delivery.convert_delivery(spark, landing, str(tmp_path / "batch-lake"))
+    stored = RegistryTables(spark, str(tmp_path / "batch-lake"), suffix="", lookups_by_snapshot=True)
+    assert stored.read("municipalities").columns[-1] == "snapshot"
+    ingest.ingest_available(spark, landing, lake, checkpoints)
+    assert [tuple(r) for r in ingest.ingested_counts(spark, lake).collect()] == [("2403", "municipalities", 1, 0)]
+
+
 def _rows(spark):
     # Made-up establishment arrivals: repeats, ties on landed_at, a late row
     # (2401 loaded after its window closed) and a row without a branch.
