@@ -60,6 +60,21 @@ def test_long_chain_is_one_group(spark):
     assert len(groups) == 300 and {(r[1], r[2]) for r in groups} == {(1, 300)}
 
 
+def test_one_task_merges_what_it_can_hold(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40) if i % 10], "owner_id long, company_id long")
+    want = {(i, (i - 1) // 10 * 10 + 1, 10) for i in range(1, 41)}
+    digest, looks = graph._edge_digest, []
+    monkeypatch.setattr(graph, "_edge_digest", lambda edges: looks.append(1) or digest(edges))
+    assert {tuple(r) for r in graph.connected_components(edges).collect()} == want
+    assert len(looks) == 1
+    # Larger graphs are merged in rounds, with and without nodes of many edges.
+    monkeypatch.setattr(graph, "MERGED_NODES", 1)
+    for rows in (2, 1000):
+        looks.clear()
+        assert {tuple(r) for r in graph.connected_components(edges, hot_key_rows=rows).collect()} == want
+        assert len(looks) > 1
+
+
 def test_deep_chain_lists_every_owner(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(12)], "owner_id long, company_id long")
     chains = {(r[0], r[1]): r[2] for r in graph.ownership_closure(edges).collect()}
