@@ -98,3 +98,15 @@ def test_stream_keeps_first_arrival_per_key(spark, tmp_path):
     assert out[(1, 1, "2401")] == (2, "B@X")
     assert out[(1, 1, "2402")] == (2, "c@x")
     assert (2, None, "2402") not in out and len(out) == 4
+
+
+def test_stream_keeps_its_groups_on_disk(spark, tmp_path):
+    landing, log_dir, checkpoint = (str(tmp_path / p) for p in ("in", "log", "ckpt"))
+    _rows(spark).write.parquet(landing)
+    stream = spark.readStream.schema(table_schema("establishments")).parquet(landing)
+    query = registry_stream.start_change_log(registry_stream.first_arrivals(stream), log_dir, checkpoint)
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsTotal == 4
+    assert state.customMetrics["rocksdbSstFileSize"] > 0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
